@@ -27,6 +27,7 @@ from reviewlens.plans.reviews import (
     build_tagged_table,
     review_docs,
     review_file,
+    review_tokens_sql,
     stopwords,
 )
 from reviewlens.functions.text import tokenize
@@ -347,3 +348,126 @@ def nb_preset_disagreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.join(b, "doc_key").where(F.col("predicted_a") != F.col("predicted_b")).select(
         "review_id", "actual_score", "predicted_a", "predicted_b"
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the classifier queries, over the tables registered as
+# views under their own names. It follows the relational formulation directly (views of
+# tokens, counts and log sums in doubles); tests compare the Spark jobs with it.
+# ---------------------------------------------------------------------------------------
+
+def _model_sql(preset: str, classes: str = "0, 4") -> str:
+    """Training CTEs: ``counts(label, word, n)``, ``totals(label, total)``, ``vocab(v)``,
+    ``priors(label, prior)``, ``lik(label, word, p)`` after :func:`review_tokens_sql`."""
+    prior_docs = (
+        "SELECT DISTINCT doc, label FROM tokens" if preset == "A" else "SELECT doc, label FROM docs"
+    )
+    return review_tokens_sql("train", preset, classes) + f"""
+, counts AS (SELECT label, word, count(*) AS n FROM tokens GROUP BY label, word)
+, totals AS (SELECT label, sum(n) AS total FROM counts GROUP BY label)
+, vocab AS (SELECT count(DISTINCT word) AS v FROM counts)
+, prior_docs AS ({prior_docs})
+, priors AS (SELECT label, count(*) / (SELECT count(*) FROM prior_docs) AS prior FROM prior_docs GROUP BY label)
+, lik AS (
+  SELECT c.label, c.word, (c.n + 1)::DOUBLE / (t.total + v.v)::DOUBLE AS p
+  FROM counts c JOIN totals t ON c.label = t.label, vocab v
+)"""
+
+
+def _test_sql(preset: str, classes: str = "0, 4") -> str:
+    """Held-out CTEs ``tdocs`` and ``ttokens`` (same shape as the training CTEs)."""
+    return review_tokens_sql("test", preset, classes, prefix="t", first=False)
+
+
+NB_A_PRIORS_SQL = _model_sql("A") + "\nSELECT label AS score, prior AS prob_of_score FROM priors"
+NB_A_CLASS_TOTALS_SQL = _model_sql("A") + "\nSELECT label AS score, total AS total_word_count FROM totals"
+NB_VOCABULARY_SIZE_SQL = _model_sql("A") + "\nSELECT v FROM vocab"
+NB_A_LIKELIHOODS_SQL = _model_sql("A") + "\nSELECT label AS score, word, p AS p_word_given_score FROM lik"
+NB_B_PRIORS_SQL = _model_sql("B") + "\nSELECT label AS score, prior AS prob_of_score FROM priors"
+NB_B_CLASS_TOTALS_SQL = _model_sql("B") + "\nSELECT label AS score, total AS total_word_count FROM totals"
+NB_B_VOCABULARY_SIZE_SQL = _model_sql("B") + "\nSELECT v FROM vocab"
+NB_B_LIKELIHOODS_SQL = _model_sql("B") + "\nSELECT label AS score, word, p AS p_word_given_score FROM lik"
+NB_WORD_CLASS_COUNTS_SQL = review_tokens_sql("train", "A") + """
+SELECT label AS score, word, count(*) AS n, count(DISTINCT doc) AS docs FROM tokens GROUP BY label, word
+"""
+
+# Preset A scores: each distinct word of a test document once, wordless documents dropped.
+NB_A_POSTERIORS_SQL = _model_sql("A") + _test_sql("A") + """
+, tbag AS (SELECT DISTINCT doc, review_id, label, word FROM ttokens)
+, post AS (
+  SELECT t.doc, t.review_id, t.label AS actual_score,
+    sum(coalesce(ln(l0.p), ln(1e-10))) + ln(p0.prior) AS log_posterior_score_0,
+    sum(coalesce(ln(l4.p), ln(1e-10))) + ln(p4.prior) AS log_posterior_score_4
+  FROM tbag t
+  LEFT JOIN lik l0 ON t.word = l0.word AND l0.label = 0
+  LEFT JOIN lik l4 ON t.word = l4.word AND l4.label = 4
+  JOIN priors p0 ON p0.label = 0
+  JOIN priors p4 ON p4.label = 4
+  GROUP BY t.doc, t.review_id, t.label, p0.prior, p4.prior
+)
+SELECT review_id, actual_score, log_posterior_score_0, log_posterior_score_4 FROM post
+"""
+
+NB_A_PREDICTIONS_SQL = NB_A_POSTERIORS_SQL.replace(
+    "SELECT review_id, actual_score, log_posterior_score_0, log_posterior_score_4 FROM post",
+    "SELECT review_id, actual_score,\n"
+    "  CASE WHEN log_posterior_score_0 > log_posterior_score_4 THEN 0 ELSE 4 END AS predicted_score FROM post",
+)
+
+NB_A_EVALUATE_SQL = NB_A_PREDICTIONS_SQL.replace(
+    "SELECT review_id, actual_score,\n",
+    ", pred AS (SELECT review_id, actual_score,\n",
+).rstrip() + """)
+SELECT count(*) AS total_reviews,
+       100.0 * count(*) FILTER (WHERE actual_score = predicted_score) / nullif(count(*), 0) AS accuracy_percentage
+FROM pred
+"""
+
+NB_CONFUSION_COUNTS_SQL = NB_A_PREDICTIONS_SQL.replace(
+    "SELECT review_id, actual_score,\n",
+    ", pred AS (SELECT review_id, actual_score,\n",
+).rstrip() + """)
+SELECT actual_score, predicted_score, count(*) AS n FROM pred GROUP BY ALL
+"""
+
+# Preset B scores: every occurrence, wordless documents scored by their priors.
+NB_B_SCORES_SQL = _model_sql("B") + _test_sql("B") + """
+, occ AS (
+  SELECT d.doc, d.review_id, d.label, t.word
+  FROM tdocs d LEFT JOIN ttokens t ON t.doc = d.doc
+)
+, post AS (
+  SELECT o.doc, o.review_id, o.label AS actual_score,
+    sum(CASE WHEN o.word IS NULL THEN 0 ELSE coalesce(ln(l0.p), ln(1e-10)) END) + ln(p0.prior) AS log_score_0,
+    sum(CASE WHEN o.word IS NULL THEN 0 ELSE coalesce(ln(l4.p), ln(1e-10)) END) + ln(p4.prior) AS log_score_4
+  FROM occ o
+  LEFT JOIN lik l0 ON o.word = l0.word AND l0.label = 0
+  LEFT JOIN lik l4 ON o.word = l4.word AND l4.label = 4
+  LEFT JOIN priors p0 ON p0.label = 0
+  LEFT JOIN priors p4 ON p4.label = 4
+  GROUP BY o.doc, o.review_id, o.label, p0.prior, p4.prior
+)
+SELECT review_id, actual_score, log_score_0, log_score_4 FROM post
+"""
+
+NB_B_FIT_PREDICT_SQL = NB_B_SCORES_SQL.replace(
+    "SELECT review_id, actual_score, log_score_0, log_score_4 FROM post",
+    "SELECT actual_score, CASE WHEN log_score_4 > log_score_0 THEN 4 ELSE 0 END AS predicted_score FROM post",
+)
+
+NB_B_EVALUATE_SQL = NB_B_FIT_PREDICT_SQL.replace(
+    "SELECT actual_score, CASE", ", pred AS (SELECT actual_score, CASE"
+).rstrip() + """)
+SELECT count(*) AS total_reviews,
+       100.0 * count(*) FILTER (WHERE actual_score = predicted_score) / nullif(count(*), 0) AS accuracy_percentage
+FROM pred
+"""
+
+TEST_UNSEEN_WORD_RATE_SQL = _model_sql("A") + _test_sql("A") + """
+, vocab_words AS (SELECT DISTINCT word FROM counts)
+SELECT t.label AS actual_score, count(*) AS tokens,
+       count(*) FILTER (WHERE v.word IS NULL) AS unseen_tokens,
+       (count(*) FILTER (WHERE v.word IS NULL))::DOUBLE / count(*) AS unseen_share
+FROM ttokens t LEFT JOIN vocab_words v ON t.word = v.word
+GROUP BY t.label
+"""

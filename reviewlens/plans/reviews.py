@@ -257,3 +257,81 @@ def tagged_reviews_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
         review_file(spark, data_dir, "test"),
         job_dir(spark, data_dir, "tagged_reviews") + "/tagged",
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the review-file queries, over the tables registered as
+# views under their own names. Tests run it next to the Spark jobs and compare.
+# ---------------------------------------------------------------------------------------
+
+
+def review_tokens_sql(side: str, preset: str, classes: str = "0, 4", prefix: str = "", first: bool = True) -> str:
+    """CTEs ``<prefix>docs(doc, review_id, business_id, label, text)`` and
+    ``<prefix>tokens(doc, review_id, business_id, label, word)`` for one review file, one
+    stopword preset and some classes; ``first`` opens the WITH clause."""
+    opener = "WITH" if first else ","
+    return f"""
+{opener} {prefix}docs AS (
+  SELECT row_number() OVER () AS doc, review_id, business_id, CAST(label AS INTEGER) AS label, text
+  FROM review_{side} WHERE label IN ({classes})
+),
+{prefix}raw_tokens AS (
+  SELECT doc, review_id, business_id, label,
+         unnest(regexp_extract_all(lower(replace(coalesce(text, ''), 'İ', 'i' || chr(775))), '[a-z]+(''[a-z]+)*', 0)) AS word
+  FROM {prefix}docs
+),
+{prefix}tokens AS (
+  SELECT * FROM {prefix}raw_tokens
+  WHERE word NOT IN (SELECT word FROM stopword_sets WHERE preset = '{preset}')
+)"""
+
+
+REVIEW_TOKEN_ROWS_SQL = review_tokens_sql("train", "A") + """
+SELECT review_id, word, label AS score FROM tokens
+"""
+
+REVIEW_BAG_OF_WORDS_SQL = review_tokens_sql("train", "A") + """
+SELECT review_id, word, count(*) AS word_count, label AS score FROM tokens GROUP BY doc, review_id, word, label
+"""
+
+REVIEW_TEST_BAG_OF_WORDS_SQL = review_tokens_sql("test", "A") + """
+SELECT review_id, word, count(*) AS word_count, label AS score FROM tokens GROUP BY doc, review_id, word, label
+"""
+
+TOP_WORDS_PER_CLASS_SQL = review_tokens_sql("train", "A", "0, 1, 2, 3, 4") + """
+, counts AS (SELECT label, word, count(*) AS n FROM tokens GROUP BY label, word)
+SELECT label, rank, word, n FROM (
+  SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+  FROM counts)
+WHERE rank <= 20
+"""
+
+REVIEW_FILE_VALIDATE_SQL = """
+WITH files AS (
+  SELECT 'review_train' AS file, * FROM review_train
+  UNION ALL
+  SELECT 'review_test' AS file, * FROM review_test
+),
+distinct_rows AS (
+  SELECT *, count(*) AS c FROM files GROUP BY ALL
+),
+conflicts AS (
+  SELECT file, count(*) FILTER (WHERE variants > 1) AS review_id_conflict FROM (
+    SELECT file, review_id, count(*) AS variants FROM distinct_rows
+    WHERE review_id IS NOT NULL GROUP BY file, review_id)
+  GROUP BY file
+),
+per_file AS (
+  SELECT d.file,
+    sum(CASE WHEN label IS NULL THEN c ELSE 0 END) AS label_null,
+    sum(CASE WHEN label IS NOT NULL AND label NOT BETWEEN 0 AND 4 THEN c ELSE 0 END) AS label_out_of_range,
+    sum(CASE WHEN text IS NULL THEN c ELSE 0 END) AS text_null,
+    sum(CASE WHEN text IS NOT NULL AND NOT regexp_matches(lower(text), '[a-z]') THEN c ELSE 0 END) AS text_no_words,
+    sum(c - 1) AS repeated_row,
+    any_value(k.review_id_conflict) AS review_id_conflict
+  FROM distinct_rows d JOIN conflicts k ON d.file = k.file
+  GROUP BY d.file
+)
+SELECT file, issue, CAST(n AS BIGINT) AS n FROM per_file
+UNPIVOT (n FOR issue IN (label_null, label_out_of_range, text_null, text_no_words, repeated_row, review_id_conflict))
+"""

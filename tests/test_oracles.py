@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same, duck
 from reviewlens.plans import classifier as C
 from reviewlens.plans import decision_support as D
+from reviewlens.plans import documents as DOC
 from reviewlens.plans import reviews as R
 
 TPCH = list(D.TPCH_TABLES)
@@ -51,3 +52,18 @@ def test_query_matches_sql(spark, sf001, name):
     got = job(spark, sf001).toPandas()
     want = duck(sf001, sql, tables)
     assert_same(got, want, ordered=ordered)
+
+
+DOCS = ["documents", "labels", "stopword_sets"]
+DOC_CASES = {
+    "doc_quality_nb_a_evaluate": (DOC.doc_quality_nb_a_evaluate_job, DOC.DOC_QUALITY_NB_A_EVALUATE_SQL),
+    "doc_quality_nb_b_evaluate": (DOC.doc_quality_nb_b_evaluate_job, DOC.DOC_QUALITY_NB_B_EVALUATE_SQL),
+    "doc_toxic_nb_b_evaluate": (DOC.doc_toxic_nb_b_evaluate_job, DOC.DOC_TOXIC_NB_B_EVALUATE_SQL),
+    "doc_quality_nb_b_by_lang": (DOC.doc_quality_nb_b_by_lang_job, DOC.DOC_QUALITY_NB_B_BY_LANG_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(DOC_CASES))
+def test_document_query_matches_sql(spark, sf001, name):
+    job, sql = DOC_CASES[name]
+    assert_same(job(spark, sf001).toPandas(), duck(sf001, sql, DOCS))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import has_match, load_stopwords, register_clean_text, tokenize
 from reviewlens.operators.rows import preview, top_k_per_group, with_row_ids
-from reviewlens.session import job_dir
+from reviewlens.operators.sketches import approx_distinct, heavy_hitters
+from reviewlens.session import ensure_checkpoint_dir, job_dir
 from reviewlens.sources.tables import (
     REVIEW_SCHEMA,
     TAGGED_SCHEMA,
@@ -335,3 +336,25 @@ per_file AS (
 SELECT file, issue, CAST(n AS BIGINT) AS n FROM per_file
 UNPIVOT (n FOR issue IN (label_null, label_out_of_range, text_null, text_no_words, repeated_row, review_id_conflict))
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Monitoring estimates
+# ---------------------------------------------------------------------------------------
+
+
+def approx_vocabulary_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct training words (classes 0 and 4, preset A tokens),
+    from a HyperLogLog++ sketch; exact for small vocabularies."""
+    words = review_docs(spark, data_dir, "train", "A", keep=()).select(F.explode("words").alias("word"))
+    v = approx_distinct(words, "word")
+    return spark.createDataFrame([(v,)], "v_estimate bigint")
+
+
+def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent training words (labels 0..4, preset A tokens) and their approximate counts,
+    from one bounded-memory Misra-Gries pass: every word with at least 0.5 % of all tokens
+    is reported, none below 0.4 %, each count within 0.05 % of the token total."""
+    ensure_checkpoint_dir(spark)
+    words = review_docs(spark, data_dir, "train", "A", STAR_CLASSES, keep=()).select(F.explode("words").alias("word"))
+    return heavy_hitters(words, "word", min_share=0.004).select(F.col("value").alias("word"), "n_estimate")

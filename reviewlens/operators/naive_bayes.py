@@ -266,48 +266,31 @@ def train(
     if not preset.keep_wordless:
         kept = kept.where(F.size("_words") > 0)
 
-    doc_stats = kept.groupBy(*by).agg(
-        *[F.count_if(F.col("_label") == c).alias(_docs(i)) for i, c in enumerate(classes)]
-    )
-    word_counts = (
-        kept.select(*by, "_label", F.explode("_words").alias("word"))
+    # One aggregation keyed by (group, word) counts the word occurrences per class and,
+    # through one NULL-word marker row per document, the documents per class. Map-side
+    # partial aggregation collapses the marker rows (and any hot word) before the shuffle.
+    marker = F.array(F.lit(None).cast("string"))
+    counted = (
+        kept.select(*by, "_label", F.explode(F.concat("_words", marker)).alias("word"))
         .groupBy(*by, "word")
         .agg(*[F.count_if(F.col("_label") == c).alias(_n(i)) for i, c in enumerate(classes)])
     )
     if checkpoint:
-        word_counts = word_counts.checkpoint(eager=True)
-    token_stats = word_counts.groupBy(*by).agg(
-        *[F.sum(_n(i)).alias(_total(i)) for i in range(len(classes))], F.count(F.lit(1)).alias("V")
+        counted = counted.checkpoint(eager=True)
+    word = F.col("word")
+    stats = counted.groupBy(*by).agg(
+        *[F.coalesce(F.sum(F.when(word.isNull(), F.col(_n(i)))), F.lit(0)).cast("long").alias(_docs(i)) for i in range(len(classes))],
+        *[F.coalesce(F.sum(F.when(word.isNotNull(), F.col(_n(i)))), F.lit(0)).cast("long").alias(_total(i)) for i in range(len(classes))],
+        F.count_if(word.isNotNull()).cast("long").alias("V"),
     )
     if by:
-        stats = null_safe_join(doc_stats, token_stats, by, "left")
+        if checkpoint:
+            stats = stats.checkpoint(eager=True)
     else:
-        # Two one-row aggregates; an empty training set still yields one row of zeros.
-        stats = _single_row_stats(doc_stats, token_stats, len(classes))
-    stats = stats.select(
-        *by,
-        *[F.coalesce(F.col(_docs(i)), F.lit(0)).cast("long").alias(_docs(i)) for i in range(len(classes))],
-        *[F.coalesce(F.col(_total(i)), F.lit(0)).cast("long").alias(_total(i)) for i in range(len(classes))],
-        F.coalesce(F.col("V"), F.lit(0)).cast("long").alias("V"),
-    )
-    if checkpoint:
-        stats = stats.checkpoint(eager=True)
-    return NaiveBayesModel(preset, classes, by, word_counts, stats, floor)
-
-
-def _single_row_stats(doc_stats: DataFrame, token_stats: DataFrame, k: int) -> DataFrame:
-    """Combine the two one-row global aggregates without a join: both are read to the
-    driver (one row each) and rebuilt as a one-row frame."""
-    spark = doc_stats.sparkSession
-    d = doc_stats.first()
-    t = token_stats.first()
-    values = {}
-    for i in range(k):
-        values[_docs(i)] = int(d[_docs(i)] or 0) if d is not None else 0
-        values[_total(i)] = int(t[_total(i)] or 0) if t is not None else 0
-    values["V"] = int(t["V"] or 0) if t is not None else 0
-    schema = T.StructType([T.StructField(name, T.LongType()) for name in values])
-    return spark.createDataFrame([tuple(values.values())], schema)
+        # A single model's statistics are one row (a global aggregate always yields one).
+        row = stats.first()
+        stats = docs.sparkSession.createDataFrame([tuple(row)], stats.schema)
+    return NaiveBayesModel(preset, classes, by, counted.where(word.isNotNull()), stats, floor)
 
 
 # ---------------------------------------------------------------------------------------

@@ -72,3 +72,17 @@ def top_k_per_group(
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Up to ``n`` unchanged rows, whichever are cheapest to reach."""
     return df.limit(n)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (tokenizing long texts) every core.
+
+    An input read as fewer partitions than the session has cores (a small file stored as one
+    row group) is redistributed round-robin to one partition per core; an input that already
+    has at least that many partitions, as any large table does, is returned unchanged, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import has_match, load_stopwords, register_clean_text, tokenize
-from reviewlens.operators.rows import preview, top_k_per_group, with_row_ids
+from reviewlens.operators.rows import preview, spread, top_k_per_group, with_row_ids
 from reviewlens.operators.sketches import approx_distinct, heavy_hitters
 from reviewlens.session import ensure_checkpoint_dir, job_dir
 from reviewlens.sources.tables import (
@@ -64,7 +64,7 @@ def review_docs(
 ) -> DataFrame:
     """Documents of one side for the classifier: ``(keep..., label, words)``."""
     stop = stopwords(spark, data_dir, preset)
-    rows = labelled(review_file(spark, data_dir, side), classes)
+    rows = spread(labelled(review_file(spark, data_dir, side), classes).select(*keep, "label", "text"))
     return rows.select(*keep, "label", tokenize(F.col("text"), stop).alias("words"))
 
 

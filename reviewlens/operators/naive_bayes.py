@@ -35,7 +35,7 @@ Plan shape, chosen for scale:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -129,26 +129,20 @@ class NaiveBayesModel:
     word_counts: DataFrame
     stats: DataFrame
     floor: float = FLOOR
+    _single_stats: dict | None = field(default=None, repr=False, compare=False)
 
     # -- per-class statistics ----------------------------------------------------------
 
-    def _stats_row(self) -> dict:
-        row = self.stats.first()
-        return row.asDict() if row is not None else {}
-
     def with_stats(self, df: DataFrame, how: str = "inner") -> DataFrame:
-        """Attach the per-group statistics to ``df``: literals for a single model, a join
-        on the group columns otherwise."""
+        """Attach the per-group statistics to ``df``: literals for a single model (its one
+        statistics row is read once), a join on the group columns otherwise."""
         if not self.by:
-            row = self._cached_stats()
-            return df.select("*", *[F.lit(v).alias(k) for k, v in row.items()])
+            if self._single_stats is None:
+                row = self.stats.first()
+                self._single_stats = row.asDict() if row is not None else {}
+            return df.select("*", *[F.lit(v).alias(k) for k, v in self._single_stats.items()])
         return null_safe_join(df, self.stats, self.by, how)
 
-    def _cached_stats(self) -> dict:
-        if not hasattr(self, "_stats_cache"):
-            self._stats_cache = self._stats_row()
-        return self._stats_cache
-
     def priors(self) -> DataFrame:
         """``(by..., score, prob_of_score)``, one row per class with training documents."""
         all_docs = sum((F.col(_docs(i)) for i in range(len(self.classes))), F.lit(0))

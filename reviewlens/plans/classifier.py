@@ -32,7 +32,7 @@ from reviewlens.plans.reviews import (
 )
 from reviewlens.functions.text import tokenize
 from reviewlens.session import ensure_checkpoint_dir, job_dir
-from reviewlens.sources.tables import read_table, save_table
+from reviewlens.sources.tables import read_table, save_table, save_tables
 
 MODEL_TABLES = ("priors", "class_totals", "vocabulary_size", "likelihoods")
 
@@ -62,8 +62,7 @@ def save_model(model: nb.NaiveBayesModel, path: str) -> SavedModel:
         "vocabulary_size": model.vocabulary_size(),
         "likelihoods": model.likelihoods(),
     }
-    for name, df in tables.items():
-        save_table(df, f"{path}/{name}")
+    save_tables({name: (df, f"{path}/{name}") for name, df in tables.items()})
     return load_model_tables(spark, path)
 
 
@@ -159,8 +158,13 @@ def run_preset_a(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("rev
     # Score once; both tables are written from the checkpointed scores. The prediction is
     # decided on the exact fixed-point scores, before they are rounded to doubles.
     scored = _a_posteriors(scorer, test, keep).checkpoint(eager=True)
-    posteriors = save_table(scored.drop("predicted_score"), f"{out}/posteriors")
-    predictions = save_table(scored.select(*keep, "actual_score", "predicted_score"), f"{out}/predictions")
+    saved_tables = save_tables(
+        {
+            "posteriors": (scored.drop("predicted_score"), f"{out}/posteriors"),
+            "predictions": (scored.select(*keep, "actual_score", "predicted_score"), f"{out}/predictions"),
+        }
+    )
+    posteriors, predictions = saved_tables["posteriors"], saved_tables["predictions"]
     return {
         "model": saved,
         "posteriors": posteriors,

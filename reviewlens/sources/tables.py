@@ -7,6 +7,8 @@ the new version, never a partial one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +85,15 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def save_tables(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, DataFrame]:
+    """Save several independent tables at once (``name -> (query, path)``) and return them
+    read back. The writes are submitted as concurrent Spark jobs, so small tables do not
+    wait for each other's commit; each write is still atomic on its own."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(save_table, df, path) for name, (df, path) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create (or replace with) an empty table with a declared schema."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)

@@ -475,3 +475,11 @@ SELECT t.label AS actual_score, count(*) AS tokens,
 FROM ttokens t LEFT JOIN vocab_words v ON t.word = v.word
 GROUP BY t.label
 """
+
+
+def nb_b_accuracy_by_business_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preset B held-out accuracy per reviewed business, from one global model trained on the
+    training file (classes 0 and 4): ``(business_id, total_reviews, accuracy_percentage)``."""
+    scorer = train_reviews(spark, data_dir, "B").scorer()
+    preds = scorer.predict(review_docs(spark, data_dir, "test", "B", keep=("business_id",)), ["business_id"])
+    return accuracy(preds, by=["business_id"])

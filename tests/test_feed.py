@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators.merge import VersionedTable, latest_versions, merge_latest
-from reviewlens.plans.feed import RECORD_SCHEMA, feed_records
+from reviewlens.plans.feed import RECORD_SCHEMA, arrival_delays, feed_records
 from reviewlens.sources.feed import FEED_SCHEMA, parse_feed, quarantine_feed, validate_feed
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -123,3 +123,23 @@ def test_feed_records_drop_missing_ids(spark, raw):
     ids = {r.review_id for r in feed_records(parse_feed(raw)).collect()}
     assert None not in ids and ids == {"r1", "r2", "r3"}
     assert feed_records(parse_feed(raw)).where(F.col("review_id") == "r1").count() == 2
+
+
+def test_arrival_delay_bands(spark):
+    rows = [
+        (1, T0, T0 + dt.timedelta(seconds=5)),
+        (2, T0, T0 + dt.timedelta(minutes=30)),
+        (3, T0, T0 + dt.timedelta(hours=3)),
+        (4, T0, T0 + dt.timedelta(hours=70)),
+        (5, None, T0),
+        (6, T0, T0 + dt.timedelta(seconds=59)),
+    ]
+    parsed = spark.createDataFrame(rows, "feed_seq long, posted_at timestamp, received_at timestamp")
+    got = [(r.band, r.records, r.max_delay_seconds) for r in arrival_delays(parsed).collect()]
+    assert got == [
+        ("under 1 minute", 2, 59.0),
+        ("1 minute to 1 hour", 1, 1800.0),
+        ("1 to 24 hours", 1, 10800.0),
+        ("over 24 hours", 1, 252000.0),
+        ("no posted_at", 1, None),
+    ]

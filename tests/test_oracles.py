@@ -67,3 +67,11 @@ DOC_CASES = {
 def test_document_query_matches_sql(spark, sf001, name):
     job, sql = DOC_CASES[name]
     assert_same(job(spark, sf001).toPandas(), duck(sf001, sql, DOCS))
+
+
+def test_per_business_accuracy_adds_up_to_the_overall(spark, sf001):
+    per = C.nb_b_accuracy_by_business_job(spark, sf001).collect()
+    overall = duck(sf001, C.NB_B_EVALUATE_SQL, REVIEWS).iloc[0]
+    assert sum(r.total_reviews for r in per) == overall.total_reviews
+    correct = sum(r.total_reviews * r.accuracy_percentage / 100 for r in per)
+    assert 100 * correct / overall.total_reviews == pytest.approx(overall.accuracy_percentage)

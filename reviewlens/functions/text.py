@@ -83,6 +83,9 @@ def register_clean_text(spark: SparkSession, stopwords: Iterable[str], name: str
 
     It is a SQL function (``CREATE FUNCTION ... RETURN``), which Spark inlines into the
     calling query, so ``SELECT clean_text(text) FROM reviews`` stays in the JVM as well.
+    Spark does not accept a SQL function inside a generator, so to flatten the words call it
+    in a subquery and explode its result:
+    ``SELECT id, word FROM (SELECT id, clean_text(text) AS w FROM t) LATERAL VIEW explode(w) x AS word``.
     """
     stop = ", ".join(_sql_string(w) for w in sorted(set(stopwords)))
     body = f"regexp_extract_all(lower(coalesce(text, '')), {_sql_string(TOKEN_PATTERN)}, 0)"

@@ -56,6 +56,20 @@ def load_records(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.to_variant_object(F.struct(*raw.columns)).alias("data"))
 
 
+def typed_from_records(records: DataFrame, schema: T.StructType = REVIEW_SCHEMA, column: str = "data") -> DataFrame:
+    """Type a raw table of semi-structured values (see :func:`load_records`) back into
+    columns: one ``variant_get`` per declared field; a missing field reads as NULL."""
+    v = F.col(column)
+    return records.select(*[F.variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in schema.fields])
+
+
+def register_tables(spark: SparkSession, data_dir: str, names: list[str]) -> None:
+    """Register tables of a data folder as temporary views under their own names, so SQL
+    queries (and the ``clean_text`` SQL function) can be run over them."""
+    for name in names:
+        load_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def check_schema(actual: T.StructType, declared: T.StructType) -> None:
     """Raise ``ValueError`` naming the first declared column that is missing or mistyped."""
     found = {f.name: f.dataType for f in actual.fields}

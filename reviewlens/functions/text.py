@@ -90,7 +90,7 @@ def register_clean_text(spark: SparkSession, stopwords: Iterable[str], name: str
     stop = ", ".join(_sql_string(w) for w in sorted(set(stopwords)))
     body = f"regexp_extract_all(lower(coalesce(text, '')), {_sql_string(TOKEN_PATTERN)}, 0)"
     if stop:
-        body = f"filter({body}, w -> NOT array_contains(array({stop}), w))"
+        body = f"filter({body}, w -> NOT (w IN ({stop})))"
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS ARRAY<STRING> RETURN {body}"
     )

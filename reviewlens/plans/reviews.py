@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import has_match, load_stopwords, register_clean_text, tokenize
@@ -185,29 +185,45 @@ FILE_ISSUES = (
 )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A SHA-256 digest of a row's full content (all columns, NULLs included): equal rows
+    have equal digests, and two different rows collide with probability about 2^-128 even
+    over 10^19 rows, so the digest stands in for the row wherever rows are compared."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+
+
 def validate_reviews(reviews: DataFrame, file: str) -> DataFrame:
     """Counts of data problems in one review file: ``(file, issue, n)``, all six issues.
 
-    The rows are first collapsed to distinct rows with their multiplicity (one shuffle over
-    all columns, NULLs equal); every row-level issue is a multiplicity-weighted count over
-    those, and conflicts are review ids carried by more than one distinct row (a second,
-    narrow shuffle keyed by review id). Nothing is collected.
+    Each row is reduced to its review id, its issue flags and a digest of its full content;
+    rows are then collapsed to distinct (review id, digest) pairs with their multiplicity,
+    so the shuffle moves a few dozen bytes per row instead of whole texts. Every row-level
+    issue is a multiplicity-weighted count over the distinct rows, and conflicts are review
+    ids carried by more than one distinct row (a second shuffle keyed by review id).
+    Identical rows, however many, are combined map-side before the first shuffle.
     """
-    cols = reviews.columns
-    distinct_rows = reviews.groupBy(*cols).agg(F.count(F.lit(1)).alias("__c"))
     label = F.col("label")
     text = F.col("text")
+    flags = {
+        "label_null": label.isNull(),
+        "label_out_of_range": label.isNotNull() & ~label.between(0, 4),
+        "text_null": text.isNull(),
+        "text_no_words": text.isNotNull() & ~has_match(text),
+    }
+    slim = reviews.select(
+        "review_id", row_digest(reviews).alias("__digest"), *[c.alias(name) for name, c in flags.items()]
+    )
+    distinct_rows = slim.groupBy("review_id", "__digest").agg(
+        F.count(F.lit(1)).alias("__c"), *[F.max(name).alias(name) for name in flags]
+    )
 
-    def weighted(cond):
-        return F.sum(F.when(cond, F.col("__c")).otherwise(0))
+    def weighted(name):
+        return F.sum(F.when(F.col(name), F.col("__c")).otherwise(0))
 
     per_id = distinct_rows.groupBy("review_id").agg(
         F.count(F.lit(1)).alias("__variants"),
         F.sum(F.col("__c") - 1).alias("repeated_row"),
-        weighted(label.isNull()).alias("label_null"),
-        weighted(label.isNotNull() & ~label.between(0, 4)).alias("label_out_of_range"),
-        weighted(text.isNull()).alias("text_null"),
-        weighted(text.isNotNull() & ~has_match(text)).alias("text_no_words"),
+        *[weighted(name).alias(name) for name in flags],
     )
     totals = per_id.agg(
         *[F.coalesce(F.sum(i), F.lit(0)).alias(i) for i in FILE_ISSUES[:5]],

@@ -63,6 +63,13 @@ def _label(v: Column) -> Column:
     return F.when(kind.isin(*INTEGER_TYPES), as_int).when(kind == "STRING", from_text)
 
 
+def payload_digest(data: Column) -> Column:
+    """SHA-256 of a payload's exact text: equal payloads have equal digests and different
+    ones collide with probability about 2^-128, so dedup state and shuffles can keep the
+    32-byte digest instead of the whole payload."""
+    return F.sha2(data, 256)
+
+
 def with_json(feed: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed VARIANT, NULL for invalid JSON) and ``_is_object``."""
     v = F.try_parse_json(F.col("data"))
@@ -115,7 +122,7 @@ def validate_feed(feed: DataFrame) -> DataFrame:
 
     Row-level issues are conditional counts in one pass; ``redelivered`` (object rows minus
     distinct payloads) needs the distinct payloads, computed by a partially-aggregated
-    count per payload and then summed, so no payload set is gathered anywhere.
+    count per payload digest and then summed, so no payload set is gathered anywhere.
     """
     j = with_json(feed)
     v = F.col("_v")
@@ -138,7 +145,7 @@ def validate_feed(feed: DataFrame) -> DataFrame:
         (obj & _string_field(v, "text").isNull()).alias("text_missing"),
         (obj & _string_field(v, "review_id").isNull()).alias("review_id_missing"),
         (obj & (mode.isNull() | ~mode.isin("train", "test"))).alias("mode_other"),
-        F.when(obj, F.col("data")).alias("_payload"),
+        F.when(obj, payload_digest(F.col("data"))).alias("_payload"),
     )
     per_payload = flags.groupBy("_payload").agg(
         *[F.count_if(F.col(i)).alias(i) for i in FEED_ISSUES[:8]],

@@ -81,8 +81,9 @@ def train_reviews(spark: SparkSession, data_dir: str, preset: str, classes: Sequ
     return nb.train(review_docs(spark, data_dir, "train", preset, classes, keep=()), nb.PRESETS[preset], classes)
 
 
-def _model_path(spark: SparkSession, data_dir: str, preset: str) -> str:
-    return job_dir(spark, data_dir, f"model_{preset.lower()}")
+def _model_path(spark: SparkSession, data_dir: str, preset: str, job: str) -> str:
+    """Where one job keeps the model tables it trains (each job its own folder)."""
+    return job_dir(spark, data_dir, f"{job}/model_{preset.lower()}")
 
 
 # ---------------------------------------------------------------------------------------
@@ -93,24 +94,24 @@ def _model_path(spark: SparkSession, data_dir: str, preset: str) -> str:
 def nb_a_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train preset A from the raw training file and save the four model tables; returns
     the saved likelihood table."""
-    saved = save_model(train_reviews(spark, data_dir, "A"), _model_path(spark, data_dir, "A"))
+    saved = save_model(train_reviews(spark, data_dir, "A"), _model_path(spark, data_dir, "A", "nb_a_train"))
     return saved.likelihoods
 
 
 def nb_a_priors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return save_model(train_reviews(spark, data_dir, "A"), _model_path(spark, data_dir, "A")).priors
+    return save_model(train_reviews(spark, data_dir, "A"), _model_path(spark, data_dir, "A", "nb_a_priors")).priors
 
 
 def nb_a_class_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return save_model(train_reviews(spark, data_dir, "A"), _model_path(spark, data_dir, "A")).class_totals
+    return save_model(train_reviews(spark, data_dir, "A"), _model_path(spark, data_dir, "A", "nb_a_class_totals")).class_totals
 
 
 def nb_vocabulary_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return save_model(train_reviews(spark, data_dir, "A"), _model_path(spark, data_dir, "A")).vocabulary_size
+    return save_model(train_reviews(spark, data_dir, "A"), _model_path(spark, data_dir, "A", "nb_vocabulary_size")).vocabulary_size
 
 
 def nb_a_likelihoods_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return save_model(train_reviews(spark, data_dir, "A"), _model_path(spark, data_dir, "A")).likelihoods
+    return save_model(train_reviews(spark, data_dir, "A"), _model_path(spark, data_dir, "A", "nb_a_likelihoods")).likelihoods
 
 
 def nb_word_class_counts(docs: DataFrame, classes: Sequence[int] = BINARY_CLASSES) -> DataFrame:
@@ -148,10 +149,11 @@ def _a_posteriors(scorer: nb.Scorer, test_docs: DataFrame, keep: Sequence[str] =
     )
 
 
-def run_preset_a(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("review_id",)) -> dict:
+def run_preset_a(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("review_id",), job: str = "preset_a") -> dict:
     """The whole preset A job: typed raw files, saved model tables, a saved posterior table,
-    a saved prediction table and the accuracy. Returns every table, read back."""
-    out = job_dir(spark, data_dir, "preset_a")
+    a saved prediction table and the accuracy, kept in the folder of ``job``. Returns every
+    table, read back."""
+    out = job_dir(spark, data_dir, job)
     saved = save_model(train_reviews(spark, data_dir, "A"), f"{out}/model")
     scorer = saved_scorer(saved, nb.PRESET_A, BINARY_CLASSES)
     test = review_docs(spark, data_dir, "test", "A", keep=keep)
@@ -174,33 +176,33 @@ def run_preset_a(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("rev
 
 
 def nb_a_posteriors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_preset_a(spark, data_dir)["posteriors"]
+    return run_preset_a(spark, data_dir, job="nb_a_posteriors")["posteriors"]
 
 
 def nb_a_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_preset_a(spark, data_dir)["predictions"]
+    return run_preset_a(spark, data_dir, job="nb_a_predictions")["predictions"]
 
 
 def nb_a_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_preset_a(spark, data_dir)["accuracy"]
+    return run_preset_a(spark, data_dir, job="nb_a_evaluate")["accuracy"]
 
 
 def nb_confusion_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return confusion_counts(run_preset_a(spark, data_dir)["predictions"])
+    return confusion_counts(run_preset_a(spark, data_dir, job="nb_confusion_counts")["predictions"])
 
 
 def nb_accuracy_by_business_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset A accuracy per reviewed business (one global model). The per-business
     aggregation is partially combined per partition, so a business holding a large share of
     the rows does not land whole in one task."""
-    preds = run_preset_a(spark, data_dir, keep=("review_id", "business_id"))["predictions"]
+    preds = run_preset_a(spark, data_dir, keep=("review_id", "business_id"), job="nb_accuracy_by_business")["predictions"]
     return accuracy(preds, by=["business_id"])
 
 
 def nb_a_predict_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the held-out reviews from preset A model tables saved by a training run,
     read back in a fresh session (no retraining)."""
-    path = _model_path(spark, data_dir, "A")
+    path = _model_path(spark, data_dir, "A", "nb_a_predict_saved_model")
     save_model(train_reviews(spark, data_dir, "A"), path)
     fresh = spark.newSession()
     scorer = saved_scorer(load_model_tables(fresh, path), nb.PRESET_A, BINARY_CLASSES)
@@ -285,37 +287,41 @@ def fit_predict_tagged(spark: SparkSession, tagged: DataFrame, stop: Sequence[st
     return nb.fit_predict(tagged_docs(tagged, stop), nb.PRESET_B, classes, by=by, keep=keep)
 
 
-def _tagged_reviews(spark: SparkSession, data_dir: str, classes=BINARY_CLASSES) -> DataFrame:
+def _tagged_reviews(spark: SparkSession, data_dir: str, job: str, classes=BINARY_CLASSES) -> DataFrame:
     return build_tagged_table(
         spark,
         review_file(spark, data_dir, "train"),
         review_file(spark, data_dir, "test"),
-        job_dir(spark, data_dir, f"tagged_reviews_{''.join(map(str, classes))}") + "/tagged",
+        job_dir(spark, data_dir, job) + "/tagged",
         classes,
     )
 
 
-def nb_b_fit_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    tagged = _tagged_reviews(spark, data_dir)
+def _binary_predictions(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    tagged = _tagged_reviews(spark, data_dir, job)
     return fit_predict_tagged(spark, tagged, stopwords(spark, data_dir, "B"))
 
 
+def nb_b_fit_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _binary_predictions(spark, data_dir, "nb_b_fit_predict")
+
+
 def nb_b_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw files to tagged table, one-call train and predict, held-out accuracy."""
-    return accuracy(nb_b_fit_predict_job(spark, data_dir))
+    return accuracy(_binary_predictions(spark, data_dir, "nb_b_evaluate"))
 
 
-def _star_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    tagged = _tagged_reviews(spark, data_dir, STAR_CLASSES)
+def _star_predictions(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    tagged = _tagged_reviews(spark, data_dir, job, STAR_CLASSES)
     return fit_predict_tagged(spark, tagged, stopwords(spark, data_dir, "B"), STAR_CLASSES)
 
 
 def nb_five_class_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accuracy(_star_predictions(spark, data_dir))
+    return accuracy(_star_predictions(spark, data_dir, "nb_five_class_evaluate"))
 
 
 def nb_five_class_confusion_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return confusion_counts(_star_predictions(spark, data_dir))
+    return confusion_counts(_star_predictions(spark, data_dir, "nb_five_class_confusion"))
 
 
 def nb_b_fit_predict_by_business_job(spark: SparkSession, data_dir: str) -> DataFrame:

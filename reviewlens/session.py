@@ -69,12 +69,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
 
 
+# Version of the layout of job folders and stream state. Streams resume from the checkpoint
+# in their job folder; a change to a stream's state or output layout bumps this version so a
+# new run starts from a fresh checkpoint instead of an incompatible one.
+LAYOUT_VERSION = 2
+
+
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable folder for one job's tables over one input folder.
 
-    Reruns over the same input reuse (and overwrite) the same folder; different inputs never
-    share one, so jobs over two data sets cannot clobber each other's tables.
+    Reruns over the same input reuse (and overwrite) the same folder, and streams resume
+    from the checkpoint kept there; different inputs never share one, so jobs over two data
+    sets cannot clobber each other's tables.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return f"{shared_dir(spark)}/reviewlens/{base}-{tag}/{job}"
+    return f"{shared_dir(spark)}/reviewlens/layout-{LAYOUT_VERSION}/{base}-{tag}/{job}"

@@ -149,8 +149,11 @@ class NaiveBayesModel:
         rows = F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("score"), (F.col(_docs(i)) / all_docs).alias("prob_of_score"),
-                             F.col(_docs(i)).alias("_d"))
+                    F.struct(
+                        F.lit(c).alias("score"),
+                        F.try_divide(F.col(_docs(i)).cast("double"), all_docs).alias("prob_of_score"),
+                        F.col(_docs(i)).alias("_d"),
+                    )
                     for i, c in enumerate(self.classes)
                 ]
             )

@@ -63,6 +63,19 @@ def _label(v: Column) -> Column:
     return F.when(kind.isin(*INTEGER_TYPES), as_int).when(kind == "STRING", from_text)
 
 
+def _label_out_of_range(v: Column) -> Column:
+    """The label reads as an integer (JSON integer or decimal-integer string) outside 0..4,
+    however large, or is a string that holds no integer."""
+    kind = _field_type(v, "label")
+    text = F.try_variant_get(v, "$.label", "string")
+    wide = T.DecimalType(38, 0)
+    number = F.when(kind.isin(*INTEGER_TYPES), F.try_variant_get(v, "$.label", "decimal(38,0)")).when(
+        (kind == "STRING") & text.rlike(DECIMAL_INTEGER), text.try_cast(wide)
+    )
+    integer_like = kind.isin(*INTEGER_TYPES) | ((kind == "STRING") & text.rlike(DECIMAL_INTEGER))
+    return F.when(integer_like, number.isNull() | ~number.between(0, 4)).otherwise(kind == "STRING")
+
+
 def payload_digest(data: Column) -> Column:
     """SHA-256 of a payload's exact text: equal payloads have equal digests and different
     ones collide with probability about 2^-128, so dedup state and shuffles can keep the
@@ -128,20 +141,13 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     v = F.col("_v")
     obj = F.col("_is_object")
     label_kind = _field_type(v, "label")
-    label = _label(v)
     mode = _string_field(v, "mode")
     flags = j.select(
         v.isNull().alias("invalid_json"),
         (v.isNotNull() & ~obj).alias("not_object"),
         (obj & (label_kind.isNull() | (label_kind == "VOID"))).alias("label_missing"),
         (obj & (label_kind == "STRING")).alias("label_as_text"),
-        (
-            obj
-            & (
-                (label.isNotNull() & ~label.between(0, 4))
-                | ((label_kind == "STRING") & label.isNull())
-            )
-        ).alias("label_out_of_range"),
+        (obj & _label_out_of_range(v)).alias("label_out_of_range"),
         (obj & _string_field(v, "text").isNull()).alias("text_missing"),
         (obj & _string_field(v, "review_id").isNull()).alias("review_id_missing"),
         (obj & (mode.isNull() | ~mode.isin("train", "test"))).alias("mode_other"),

@@ -29,6 +29,7 @@ RAW = [
     (10, '"just a string"'),
     (11, '{"review_id": "r1", "label": 4, "text": "Great food", "business_id": "B1", "posted_at": "2025-01-01T00:00:01Z", "mode": "train"}'),
     (12, '{"label": 9, "text": "no id"}'),
+    (13, '{"review_id": "r4", "label": 99999999999, "text": "huge label", "mode": "test"}'),
 ]
 
 
@@ -40,7 +41,8 @@ def raw(spark):
 
 def test_parse_fields(raw):
     got = {r.feed_seq: r for r in parse_feed(raw).collect()}
-    assert set(got) == {1, 2, 3, 4, 5, 11, 12}
+    assert set(got) == {1, 2, 3, 4, 5, 11, 12, 13}
+    assert got[13].label is None  # does not fit an integer
     assert (got[1].review_id, got[1].label, got[1].text, got[1].mode) == ("r1", 4, "Great food", "train")
     assert got[2].label == 0 and got[2].text == "café ’ok" and got[2].business_id is None
     assert got[2].posted_at.replace(tzinfo=None) == dt.datetime(2025, 1, 1, 0, 0, 2, 500000)
@@ -63,7 +65,7 @@ def test_validation_counts(raw):
         "not_object": 3,
         "label_missing": 2,  # null label (3) and no label field ({})
         "label_as_text": 2,  # "0" and "x"
-        "label_out_of_range": 2,  # "x" is no integer, 9 is outside 0..4
+        "label_out_of_range": 3,  # "x" is no integer, 9 and 99999999999 are outside 0..4
         "text_missing": 3,  # 7 is a number, Text is another field, {} has none
         "review_id_missing": 3,
         "mode_other": 4,  # predict (3), and no mode field (4, {}, 12)
@@ -121,7 +123,7 @@ def test_merge_in_batches_is_order_free_and_idempotent(spark, tmp_path):
 
 def test_feed_records_drop_missing_ids(spark, raw):
     ids = {r.review_id for r in feed_records(parse_feed(raw)).collect()}
-    assert None not in ids and ids == {"r1", "r2", "r3"}
+    assert None not in ids and ids == {"r1", "r2", "r3", "r4"}
     assert feed_records(parse_feed(raw)).where(F.col("review_id") == "r1").count() == 2
 
 

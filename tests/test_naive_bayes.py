@@ -212,3 +212,13 @@ def test_per_group_models_equal_separate_models(spark):
         sep = nb.train(train.where(cond), nb.PRESET_B, (0, 4)).scorer().predict(test.where(cond), ["grp", "text"])
         want += [(r.grp or "", r.text or "", r.predicted_score) for r in sep.collect()]
     assert got == sorted(want)
+
+
+def test_no_training_documents(spark):
+    empty = [(2, "good food")]  # a label outside the classes: nothing to train on
+    for preset in ("A", "B"):
+        model = nb.train(docs(spark, empty, preset), nb.PRESETS[preset], (0, 4))
+        assert model.priors().count() == 0 and model.likelihoods().count() == 0
+        preds = [tuple(r) for r in model.scorer().predict(docs(spark, [(0, "good")], preset)).collect()]
+        # preset A scores nothing; under preset B no class competes, so there is no prediction
+        assert preds == ([] if preset == "A" else [(0, None)])

@@ -46,8 +46,8 @@ def load_stopwords(stopword_sets: DataFrame, preset: str) -> tuple[str, ...]:
     The table holds a fixed, small list per preset (it does not grow with the data), so
     it is read to the driver and inlined into the tokenizer as a literal set.
     """
-    rows = stopword_sets.where(F.col("preset") == preset).select("word").distinct().collect()
-    return tuple(sorted(r.word for r in rows))
+    rows = stopword_sets.where(F.col("preset") == preset).select("word").collect()
+    return tuple(sorted({r.word for r in rows}))
 
 
 def raw_tokens(text: Column) -> Column:

@@ -42,6 +42,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.session import materialize
+
 FLOOR = 1e-10
 
 # Fixed-point types of one log term and of a document's sum of terms.
@@ -228,7 +230,11 @@ class NaiveBayesModel:
             ],
         )
         all_docs = sum((F.col(_docs(i)) for i in range(len(self.classes))), F.lit(0))
-        log_priors = self.stats.select(
+        source = self.stats
+        if not self.by:
+            # Evaluate the log priors of a single model on a one-partition frame of literals.
+            source = self.with_stats(self.stats.sparkSession.range(1))
+        log_priors = source.select(
             *self.by,
             *[
                 F.when(F.col(_docs(i)) > 0, fixed(F.ln(F.col(_docs(i)) / all_docs))).alias(_lnprior(i))
@@ -253,8 +259,8 @@ def train(
     Only rows whose label is one of ``classes`` are used. With ``by``, one independent model
     is trained per group of those columns (a NULL value is a group of its own).
 
-    The per-word counts are checkpointed (to the shared checkpoint folder) so the statistics
-    pass and every later scoring pass read them instead of re-tokenizing the corpus.
+    The per-word counts are written once to the shared folder (:func:`materialize`), so the
+    statistics pass and every later scoring pass read them instead of re-tokenizing the corpus.
     """
     classes = tuple(int(c) for c in classes)
     by = tuple(by)
@@ -273,7 +279,7 @@ def train(
         .agg(*[F.count_if(F.col("_label") == c).alias(_n(i)) for i, c in enumerate(classes)])
     )
     if checkpoint:
-        counted = counted.checkpoint(eager=True)
+        counted = materialize(counted, "word-class-counts")
     word = F.col("word")
     stats = counted.groupBy(*by).agg(
         *[F.coalesce(F.sum(F.when(word.isNull(), F.col(_n(i)))), F.lit(0)).cast("long").alias(_docs(i)) for i in range(len(classes))],
@@ -282,11 +288,15 @@ def train(
     )
     if by:
         if checkpoint:
-            stats = stats.checkpoint(eager=True)
+            stats = materialize(stats, "class-stats")
     else:
-        # A single model's statistics are one row (a global aggregate always yields one).
+        # A single model's statistics are one row (a global aggregate always yields one); it
+        # is kept on the driver and also as a one-row frame for the model tables.
         row = stats.first()
-        stats = docs.sparkSession.createDataFrame([tuple(row)], stats.schema)
+        stats = docs.sparkSession.createDataFrame([tuple(row)], stats.schema).coalesce(1)
+        model = NaiveBayesModel(preset, classes, by, counted.where(word.isNotNull()), stats, floor)
+        model._single_stats = row.asDict()
+        return model
     return NaiveBayesModel(preset, classes, by, counted.where(word.isNotNull()), stats, floor)
 
 
@@ -310,12 +320,16 @@ class Scorer:
     log_table: DataFrame
     log_priors: DataFrame
     floor: float = FLOOR
+    _prior_values: dict | None = field(default=None, repr=False, compare=False)
 
     def _with_priors(self, df: DataFrame) -> DataFrame:
         if not self.by:
-            row = self.log_priors.first()
-            values = row.asDict() if row is not None else {_lnprior(i): None for i in range(len(self.classes))}
-            return df.select("*", *[F.lit(v).cast(LOG_TYPE).alias(k) for k, v in values.items()])
+            if self._prior_values is None:
+                row = self.log_priors.first()
+                self._prior_values = (
+                    row.asDict() if row is not None else {_lnprior(i): None for i in range(len(self.classes))}
+                )
+            return df.select("*", *[F.lit(v).cast(LOG_TYPE).alias(k) for k, v in self._prior_values.items()])
         return null_safe_join(df, self.log_priors, self.by, "inner")
 
     def score(

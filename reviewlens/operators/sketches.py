@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import materialize
+
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01, exact_below: int = 1000) -> int:
     """Estimated number of distinct non-NULL values of ``column``.
@@ -58,10 +60,10 @@ def heavy_hitters(
     ``min_share`` of all (non-NULL) values.
 
     One pass builds a ``k``-counter summary per partition plus the partition's total; the
-    summaries (at most ``k + 1`` rows per partition) are checkpointed, the totals summed to
+    summaries (at most ``k + 1`` rows per partition) are written once, the totals summed to
     one number and the counters summed per value.
     """
-    summaries = values.select(column).mapInPandas(_misra_gries(k, column), "value string, n long").checkpoint(eager=True)
+    summaries = materialize(values.select(column).mapInPandas(_misra_gries(k, column), "value string, n long"), "summaries")
     total = summaries.where(F.col("value").isNull()).agg(F.sum("n").alias("t")).first()["t"] or 0
     return (
         summaries.where(F.col("value").isNotNull())

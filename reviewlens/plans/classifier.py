@@ -31,7 +31,7 @@ from reviewlens.plans.reviews import (
     stopwords,
 )
 from reviewlens.functions.text import tokenize
-from reviewlens.session import ensure_checkpoint_dir, job_dir
+from reviewlens.session import ensure_checkpoint_dir, job_dir, materialize
 from reviewlens.sources.tables import read_table, save_table, save_tables
 
 MODEL_TABLES = ("priors", "class_totals", "vocabulary_size", "likelihoods")
@@ -154,19 +154,18 @@ def run_preset_a(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("rev
     a saved prediction table and the accuracy, kept in the folder of ``job``. Returns every
     table, read back."""
     out = job_dir(spark, data_dir, job)
-    saved = save_model(train_reviews(spark, data_dir, "A"), f"{out}/model")
-    scorer = saved_scorer(saved, nb.PRESET_A, BINARY_CLASSES)
+    model = train_reviews(spark, data_dir, "A")
+    saved = save_model(model, f"{out}/model")
+    # The model in memory is already one row per word; scoring with it avoids pivoting the
+    # saved likelihood table back by word (the saved tables hold the same values).
+    scorer = model.scorer()
     test = review_docs(spark, data_dir, "test", "A", keep=keep)
-    # Score once; both tables are written from the checkpointed scores. The prediction is
-    # decided on the exact fixed-point scores, before they are rounded to doubles.
-    scored = _a_posteriors(scorer, test, keep).checkpoint(eager=True)
-    saved_tables = save_tables(
-        {
-            "posteriors": (scored.drop("predicted_score"), f"{out}/posteriors"),
-            "predictions": (scored.select(*keep, "actual_score", "predicted_score"), f"{out}/predictions"),
-        }
-    )
-    posteriors, predictions = saved_tables["posteriors"], saved_tables["predictions"]
+    # Score once into the posterior table; it also keeps the prediction, decided on the exact
+    # fixed-point scores before they are rounded to doubles, and the prediction table is a
+    # projection of it.
+    scored = save_table(_a_posteriors(scorer, test, keep), f"{out}/posteriors")
+    predictions = save_table(scored.select(*keep, "actual_score", "predicted_score"), f"{out}/predictions")
+    posteriors = scored.drop("predicted_score")
     return {
         "model": saved,
         "posteriors": posteriors,
@@ -337,7 +336,7 @@ def nb_b_fit_predict_by_business_job(spark: SparkSession, data_dir: str) -> Data
 def nb_preset_disagreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows that both presets predict, where their predictions differ.
 
-    The held-out rows get a key once and are checkpointed, so both presets score exactly the
+    The held-out rows get a key once and are written once, so both presets score exactly the
     same keyed rows and their predictions are joined on that key."""
     ensure_checkpoint_dir(spark)
     test = (
@@ -345,8 +344,8 @@ def nb_preset_disagreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("label").isin(list(BINARY_CLASSES)))
         .select("review_id", F.col("label").cast("int").alias("label"), "text")
         .withColumn("doc_key", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    test = materialize(test, "keyed-test-rows")
     preds = {}
     for preset in ("A", "B"):
         stop = stopwords(spark, data_dir, preset)

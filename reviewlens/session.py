@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -85,3 +86,16 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{shared_dir(spark)}/reviewlens/layout-{LAYOUT_VERSION}/{base}-{tag}/{job}"
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input only once (an
+    eager checkpoint runs it twice: once to count, once to write), and the planner sees the
+    table's real size, so later joins can be broadcast when, and only when, it is small.
+    Each call writes a new folder, so concurrent jobs never share one.
+    """
+    path = f"{shared_dir(df.sparkSession)}/reviewlens/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -252,7 +252,7 @@ def train(
     label_col: str = "label",
     words_col: str = "words",
     floor: float = FLOOR,
-    checkpoint: bool = True,
+    materialized: bool = True,
 ) -> NaiveBayesModel:
     """Train on documents with an integer label and a word list (one row per document).
 
@@ -278,7 +278,7 @@ def train(
         .groupBy(*by, "word")
         .agg(*[F.count_if(F.col("_label") == c).alias(_n(i)) for i, c in enumerate(classes)])
     )
-    if checkpoint:
+    if materialized:
         counted = materialize(counted, "word-class-counts")
     word = F.col("word")
     stats = counted.groupBy(*by).agg(
@@ -287,7 +287,7 @@ def train(
         F.count_if(word.isNotNull()).cast("long").alias("V"),
     )
     if by:
-        if checkpoint:
+        if materialized:
             stats = materialize(stats, "class-stats")
     else:
         # A single model's statistics are one row (a global aggregate always yields one); it

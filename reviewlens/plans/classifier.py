@@ -31,7 +31,7 @@ from reviewlens.plans.reviews import (
     stopwords,
 )
 from reviewlens.functions.text import tokenize
-from reviewlens.session import ensure_checkpoint_dir, job_dir, materialize
+from reviewlens.session import job_dir, materialize
 from reviewlens.sources.tables import read_table, save_table, save_tables
 
 MODEL_TABLES = ("priors", "class_totals", "vocabulary_size", "likelihoods")
@@ -77,7 +77,6 @@ def saved_scorer(saved: SavedModel, preset: nb.Preset, classes: Sequence[int]) -
 
 def train_reviews(spark: SparkSession, data_dir: str, preset: str, classes: Sequence[int] = BINARY_CLASSES) -> nb.NaiveBayesModel:
     """Train a preset on the training file's rows of ``classes``."""
-    ensure_checkpoint_dir(spark)
     return nb.train(review_docs(spark, data_dir, "train", preset, classes, keep=()), nb.PRESETS[preset], classes)
 
 
@@ -282,7 +281,6 @@ def fit_predict_tagged(spark: SparkSession, tagged: DataFrame, stop: Sequence[st
                        by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Preset B in one call over a tagged table: train on its ``train`` rows, predict its
     ``test`` rows."""
-    ensure_checkpoint_dir(spark)
     return nb.fit_predict(tagged_docs(tagged, stop), nb.PRESET_B, classes, by=by, keep=keep)
 
 
@@ -326,7 +324,6 @@ def nb_five_class_confusion_job(spark: SparkSession, data_dir: str) -> DataFrame
 def nb_b_fit_predict_by_business_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset B with one model per business: every count is taken within a business and its
     held-out rows are scored with that business's model."""
-    ensure_checkpoint_dir(spark)
     train = review_docs(spark, data_dir, "train", "B", keep=("business_id",))
     test = review_docs(spark, data_dir, "test", "B", keep=("business_id",))
     model = nb.train(train, nb.PRESET_B, BINARY_CLASSES, by=["business_id"])
@@ -338,7 +335,6 @@ def nb_preset_disagreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The held-out rows get a key once and are written once, so both presets score exactly the
     same keyed rows and their predictions are joined on that key."""
-    ensure_checkpoint_dir(spark)
     test = (
         review_file(spark, data_dir, "test")
         .where(F.col("label").isin(list(BINARY_CLASSES)))

@@ -16,7 +16,6 @@ from reviewlens.functions.text import tokenize
 from reviewlens.operators import naive_bayes as nb
 from reviewlens.operators.evaluation import accuracy
 from reviewlens.plans.reviews import stopwords
-from reviewlens.session import ensure_checkpoint_dir
 from reviewlens.sources.tables import load_table
 
 DOC_CLASSES = (0, 1)
@@ -34,7 +33,6 @@ def labelled_documents(documents: DataFrame, labels: DataFrame, label: str, clas
 
 def predict_documents(spark: SparkSession, data_dir: str, label: str, preset: str, by: Sequence[str] = ()) -> DataFrame:
     """Train a preset on the training documents and predict the held-out ones."""
-    ensure_checkpoint_dir(spark)
     docs = labelled_documents(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"), label)
     words = docs.withColumn("words", tokenize(F.col("text"), stopwords(spark, data_dir, preset)))
     return nb.fit_predict(words, nb.PRESETS[preset], DOC_CLASSES, by=by)

@@ -63,13 +63,6 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable by pointing it at the shared folder when unset."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
-
-
 # Version of the layout of job folders and stream state. Streams resume from the checkpoint
 # in their job folder; a change to a stream's state or output layout bumps this version so a
 # new run starts from a fresh checkpoint instead of an incompatible one.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators.evaluation import accuracy, confusion_counts
 from reviewlens.operators.rows import top_k_per_group, with_row_ids
 from reviewlens.operators.sketches import approx_distinct, heavy_hitters
+from reviewlens.plans.reviews import bag_of_words, review_docs, token_rows
 
 
 def test_row_ids_are_consecutive_over_many_partitions(spark):
@@ -66,3 +67,10 @@ def test_heavy_hitters_bounds(spark):
     assert {w for w, c in exact.items() if c >= 0.005 * total} <= set(got)
     assert not {w for w, c in exact.items() if c < 0.004 * total} & set(got)
     assert all(0 <= exact[w] - n <= total / 301 for w, n in got.items())
+
+
+def test_bag_of_words_adds_up_to_the_token_count(spark, sf001):
+    docs = review_docs(spark, sf001, "train", "A")
+    bag = bag_of_words(docs)
+    assert bag.agg(F.sum("word_count")).first()[0] == token_rows(docs).count()
+    assert bag.where("word_count < 1").count() == 0

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +77,14 @@ def test_tokenizer_stays_in_the_jvm(spark):
     df = spark.createDataFrame([("a b",)], "text string").select(tokenize(F.col("text"), STOPWORDS_A).alias("w"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_random_texts_match_the_rule(spark):
+    """Random texts over an alphabet of awkward characters, against the rule written
+    directly in Python (match the pattern in the lower-cased text, drop stopwords)."""
+    rnd = random.Random(17)
+    alphabet = list("abcxyzABCXYZ'’ -_.,!?\t\n0123456789") + ["é", "É", "ß", "İ", "ü", "Ｆ", "😀", "&amp;", "<br/>", "the ", "It's "]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 40))) for _ in range(400)]
+    stop = set(STOPWORDS_A)
+    want = [[w for w in re.findall(r"[a-z]+(?:'[a-z]+)*", t.lower()) if w not in stop] for t in texts]
+    assert words(spark, texts, "A") == want

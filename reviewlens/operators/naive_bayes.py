@@ -7,7 +7,7 @@ seen in training (even when ``w`` occurs in another class) gets a fixed floor, `
 A document's score for class ``c`` is ``ln prior(c)`` plus the sum of ``ln p(w,c)`` over its
 words, and the predicted class is the one with the highest score.
 
-Two presets differ in four settings (:class:`Preset`):
+Two presets differ in five settings (:class:`Preset`):
 
 * **A** (the relational classifier): each distinct word of a document counts once, priors
   count only documents that have words, wordless test documents are not predicted, exact

@@ -58,7 +58,7 @@ def doc_quality_nb_b_by_lang_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def document_classifier_sql(label: str, preset: str, by_lang: bool = False) -> str:
-    """Reference SQL (DuckDB) for a document classifier's accuracy, written relationally:
+    """Independent SQL (DuckDB) for a document classifier's accuracy, written relationally:
     token, count, total, vocabulary, prior and likelihood views, then per-document log sums.
     With ``by_lang`` every view is taken within a language (NULL a language of its own)."""
     g = "lang, " if by_lang else ""

@@ -277,7 +277,7 @@ def tagged_reviews_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the review-file queries, over the tables registered as
+# Independent SQL (DuckDB dialect) for the review-file queries, over the tables registered as
 # views under their own names. Tests run it next to the Spark jobs and compare.
 # ---------------------------------------------------------------------------------------
 

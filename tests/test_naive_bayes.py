@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import STOPWORDS_A, STOPWORDS_B, tokenize
 from reviewlens.operators import naive_bayes as nb
 from reviewlens.operators.evaluation import accuracy
-from reviewlens.plans.classifier import load_model_tables, save_model, saved_scorer
+from reviewlens.plans.classifier import load_model_tables, nb_indicative_words, save_model, saved_scorer, train_reviews
 
 STOP = {"A": STOPWORDS_A, "B": STOPWORDS_B}
 
@@ -222,3 +222,15 @@ def test_no_training_documents(spark):
         preds = [tuple(r) for r in model.scorer().predict(docs(spark, [(0, "good")], preset)).collect()]
         # preset A scores nothing; under preset B no class competes, so there is no prediction
         assert preds == ([] if preset == "A" else [(0, None)])
+
+
+def test_indicative_words_match_brute_force(spark, sf001):
+    model = train_reviews(spark, sf001, "A")
+    lik = {(r.score, r.word): r.p_word_given_score for r in model.likelihoods().collect()}
+    both = {w for (c, w) in lik if c == 0} & {w for (c, w) in lik if c == 4}
+    ratio = {w: math.log(lik[(4, w)]) - math.log(lik[(0, w)]) for w in both}
+    top4 = sorted(both, key=lambda w: (-ratio[w], w))[:20]
+    top0 = sorted(both, key=lambda w: (ratio[w], w))[:20]
+    got = sorted((r.score, r["rank"], r.word) for r in nb_indicative_words(model.likelihoods()).collect())
+    want = sorted([(4, i + 1, w) for i, w in enumerate(top4)] + [(0, i + 1, w) for i, w in enumerate(top0)])
+    assert got == want

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.functions.text import STOPWORDS_A, register_clean_text
-from reviewlens.plans.reviews import review_docs, token_rows
+from reviewlens.plans.reviews import review_docs, review_prepare_job, review_preview_job, token_rows
 from reviewlens.sources.tables import (
     REVIEW_SCHEMA,
     TAGGED_SCHEMA,
@@ -70,3 +70,21 @@ def test_token_rows_as_spark_sql_over_views(spark, sf001):
     )
     via_frames = token_rows(review_docs(spark, sf001, "train", "A"))
     assert via_sql.exceptAll(via_frames).count() == 0 and via_frames.exceptAll(via_sql).count() == 0
+
+
+def test_prepare_numbers_the_labelled_rows(spark, sf001):
+    prepared = review_prepare_job(spark, sf001)
+    ids = sorted(r.row_id for r in prepared.select("row_id").collect())
+    assert ids == list(range(1, len(ids) + 1))
+    typed = load_typed(spark, table_path(sf001, "review_train"))
+    want = typed.where(F.col("label").isin(0, 4)).select(
+        "review_id", F.col("text").alias("review_text"), F.col("label").cast("int").alias("score")
+    )
+    got = prepared.drop("row_id")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_preview_rows_are_unchanged_input_rows(spark, sf001):
+    rows = review_preview_job(spark, sf001)
+    assert rows.count() == 5
+    assert rows.exceptAll(load_typed(spark, table_path(sf001, "review_train"))).count() == 0

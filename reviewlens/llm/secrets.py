@@ -48,7 +48,8 @@ def secret_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """Per document the number of secrets of each pattern, a SHA-256 digest of their spans and
     all spans, each written ``kind:start:end``. Every row gives one, repeated ones too."""
     found = docs.select(docs[doc_id].alias("doc_id"), secret_spans(docs[text]).alias("found"))
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, lambda k: k == F.lit(kind))).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
     patterns = F.filter("found", lambda s: s["kind"].isin(*PATTERN_KINDS))
     return found.select(
         "doc_id", *counts, F.sha2(_written(patterns).cast("binary"), 256).alias("base_sha256"), _written(F.col("found")).alias("spans")

@@ -15,8 +15,8 @@ from reviewlens.llm.common import free_names
 from reviewlens.sources.tables import load_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CHARS_AT_ONCE = 8_000_000  # text that is cut into words at once
-WORDS_KEPT = 500_000  # encoded words that a worker remembers, about 100 MB
+CHARS_AT_ONCE = 2_000_000  # text that is cut into words at once
+WORDS_KEPT = 200_000  # encoded words that a worker remembers, about 50 MB
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:

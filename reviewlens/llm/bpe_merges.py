@@ -39,7 +39,7 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = sorted(
             (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
             for token, rank in ranks.items()
@@ -53,7 +53,7 @@ class MergeReplay:
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The tokens that pairs of tokens would make, -1 for none."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.searchsorted(self.pairs, keys)
         return np.where(self.pairs[at] == keys, self.made[at], -1)
 
@@ -62,14 +62,14 @@ class MergeReplay:
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
         size = int(ends[-1]) if words else 0
         # One more position, without a token, stands for "none" on either side of a word.
-        token = np.append(self.bytes[np.frombuffer(b"".join(words), np.uint8)], -1)
-        word = np.append(np.repeat(np.arange(len(words)), np.diff(ends, prepend=0)), -1)
-        after = np.where(word[:-1] == word[1:], np.arange(1, size + 1), size)
-        after = np.append(after, size)
-        before = np.full(size + 1, size)
+        token = np.append(self.bytes[np.frombuffer(b"".join(words), np.uint8)], np.int32(-1))
+        word = np.append(np.repeat(np.arange(len(words), dtype=np.int32), np.diff(ends, prepend=0)), np.int32(-1))
+        after = np.full(size + 1, size, np.int32)
+        after[:-1] = np.where(word[:-1] == word[1:], np.arange(1, size + 1), size)
+        before = np.full(size + 1, size, np.int32)
         before[after[:-1]] = np.arange(size)
         before[size] = size
-        makes = np.full(size + 1, -1)
+        makes = np.full(size + 1, -1, np.int32)
         pairs = np.flatnonzero(after[:-1] < size)
         makes[pairs] = self._merged(token[pairs], token[after[pairs]])
 

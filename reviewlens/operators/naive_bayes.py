@@ -96,6 +96,9 @@ def fixed(x: Column) -> Column:
     return x.cast(LOG_TYPE)
 
 
+TERMS = "_terms"  # how many words a score is the sum of
+
+
 def ln_floor(floor: float) -> Column:
     """The fixed-point log of the likelihood floor, computed like every other log term."""
     return fixed(F.ln(F.lit(float(floor))))
@@ -370,11 +373,13 @@ class Scorer:
                 .cast(SUM_TYPE)
                 .alias(f"_sum_{i}")
                 for i in range(k)
-            ]
+            ],
+            F.count("*").alias(TERMS),
         )
         scored = self._with_priors(sums).select(
             "_doc",
             *carried,
+            TERMS,
             *[(F.col(f"_sum_{i}") + F.col(_lnprior(i))).cast(SUM_TYPE).alias(_score(i)) for i in range(k)],
         )
         if self.preset.require_all_classes:
@@ -383,11 +388,16 @@ class Scorer:
         return scored.drop("_doc")
 
     def predicted(self) -> Column:
-        """The predicted class of a scored row: highest score, exact ties by the preset."""
+        """The predicted class of a scored row: highest score, exact ties by the preset.
+
+        Equal products of different factors can have logarithms whose sums differ in the last
+        digits, so scores count as tied within the rounding error of their terms.
+        """
         k = len(self.classes)
         best = F.greatest(*[F.col(_score(i)) for i in range(k)]) if k > 1 else F.col(_score(0))
+        slack = (F.col(TERMS) + 1) * F.lit(1e-14)
         order = range(k) if self.preset.ties_to_lower else reversed(range(k))
-        return F.coalesce(*[F.when(F.col(_score(i)) == best, F.lit(self.classes[i])) for i in order])
+        return F.coalesce(*[F.when(best - F.col(_score(i)) <= slack, F.lit(self.classes[i])) for i in order])
 
     def predict(self, docs: DataFrame, keep: Sequence[str] = (), **kw) -> DataFrame:
         """``(by..., keep..., actual_score, predicted_score)`` per scored document."""

@@ -1,8 +1,8 @@
 """Cheap, bounded-memory estimates over token streams.
 
-* :func:`approx_distinct` estimates a number of distinct values with HyperLogLog++
-  (``approx_count_distinct``), which needs one pass, a fixed-size sketch per partition and
-  no shuffle of the values themselves. Small counts are made exact with a second pass.
+* :func:`approx_distinct` estimates a number of distinct values with a theta sketch,
+  which needs one pass, a fixed-size sketch per partition and no shuffle of the values
+  themselves. Counts that fit into the sketch are exact.
 * :func:`heavy_hitters` finds the frequent values with a Misra-Gries summary per partition
   (``k`` counters, vectorised per Arrow batch), merged by summing the counters of all
   partitions. Each estimate undercounts its value by at most ``T / (k + 1)``, ``T`` being the
@@ -20,16 +20,11 @@ from pyspark.sql import functions as F
 from reviewlens.session import materialize
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01, exact_below: int = 1000) -> int:
-    """Estimated number of distinct non-NULL values of ``column``.
-
-    HyperLogLog++ with relative standard deviation ``rsd``. When the estimate is under twice
-    ``exact_below`` the value is counted exactly instead, so small cardinalities are exact.
-    """
-    estimate = df.agg(F.approx_count_distinct(column, rsd).alias("e")).first()["e"] or 0
-    if estimate < 2 * exact_below:
-        return int(df.agg(F.count_distinct(column).alias("v")).first()["v"])
-    return int(estimate)
+def approx_distinct(df: DataFrame, column: str, log_entries: int = 14) -> int:
+    """Estimated number of distinct non-NULL values of ``column``: exact up to about
+    ``2 ** log_entries`` values, within about one per cent beyond."""
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(`{column}`, {log_entries}))")
+    return int(df.agg(sketch.alias("v")).first()["v"] or 0)
 
 
 def _misra_gries(k: int, column: str):

@@ -32,7 +32,7 @@ from reviewlens.plans.reviews import (
 )
 from reviewlens.functions.text import tokenize
 from reviewlens.session import job_dir, materialize
-from reviewlens.sources.tables import read_table, save_table, save_tables
+from reviewlens.sources.tables import load_table, read_table, save_table, save_tables
 
 MODEL_TABLES = ("priors", "class_totals", "vocabulary_size", "likelihoods")
 
@@ -251,7 +251,12 @@ def test_unseen_word_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_b_priors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_reviews(spark, data_dir, "B").priors()
+    """The share of each class among all training reviews; reads the labels alone."""
+    counts = load_table(spark, data_dir, "review_train").where(F.col("label").isin(0, 4)).groupBy("label").count()
+    total = counts.agg(F.sum("count").alias("total"))
+    return counts.join(F.broadcast(total)).select(
+        F.col("label").cast("int").alias("score"), (F.col("count") / F.col("total")).alias("prob_of_score")
+    )
 
 
 def nb_b_class_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,78 +401,6 @@ NB_WORD_CLASS_COUNTS_SQL = review_tokens_sql("train", "A") + """
 SELECT label AS score, word, count(*) AS n, count(DISTINCT doc) AS docs FROM tokens GROUP BY label, word
 """
 
-# Preset A scores: each distinct word of a test document once, wordless documents dropped.
-NB_A_POSTERIORS_SQL = _model_sql("A") + _test_sql("A") + """
-, tbag AS (SELECT DISTINCT doc, review_id, label, word FROM ttokens)
-, post AS (
-  SELECT t.doc, t.review_id, t.label AS actual_score,
-    sum(coalesce(ln(l0.p), ln(1e-10))) + ln(p0.prior) AS log_posterior_score_0,
-    sum(coalesce(ln(l4.p), ln(1e-10))) + ln(p4.prior) AS log_posterior_score_4
-  FROM tbag t
-  LEFT JOIN lik l0 ON t.word = l0.word AND l0.label = 0
-  LEFT JOIN lik l4 ON t.word = l4.word AND l4.label = 4
-  JOIN priors p0 ON p0.label = 0
-  JOIN priors p4 ON p4.label = 4
-  GROUP BY t.doc, t.review_id, t.label, p0.prior, p4.prior
-)
-SELECT review_id, actual_score, log_posterior_score_0, log_posterior_score_4 FROM post
-"""
-
-NB_A_PREDICTIONS_SQL = NB_A_POSTERIORS_SQL.replace(
-    "SELECT review_id, actual_score, log_posterior_score_0, log_posterior_score_4 FROM post",
-    "SELECT review_id, actual_score,\n"
-    "  CASE WHEN log_posterior_score_0 > log_posterior_score_4 THEN 0 ELSE 4 END AS predicted_score FROM post",
-)
-
-NB_A_EVALUATE_SQL = NB_A_PREDICTIONS_SQL.replace(
-    "SELECT review_id, actual_score,\n",
-    ", pred AS (SELECT review_id, actual_score,\n",
-).rstrip() + """)
-SELECT count(*) AS total_reviews,
-       100.0 * count(*) FILTER (WHERE actual_score = predicted_score) / nullif(count(*), 0) AS accuracy_percentage
-FROM pred
-"""
-
-NB_CONFUSION_COUNTS_SQL = NB_A_PREDICTIONS_SQL.replace(
-    "SELECT review_id, actual_score,\n",
-    ", pred AS (SELECT review_id, actual_score,\n",
-).rstrip() + """)
-SELECT actual_score, predicted_score, count(*) AS n FROM pred GROUP BY ALL
-"""
-
-# Preset B scores: every occurrence, wordless documents scored by their priors.
-NB_B_SCORES_SQL = _model_sql("B") + _test_sql("B") + """
-, occ AS (
-  SELECT d.doc, d.review_id, d.label, t.word
-  FROM tdocs d LEFT JOIN ttokens t ON t.doc = d.doc
-)
-, post AS (
-  SELECT o.doc, o.review_id, o.label AS actual_score,
-    sum(CASE WHEN o.word IS NULL THEN 0 ELSE coalesce(ln(l0.p), ln(1e-10)) END) + ln(p0.prior) AS log_score_0,
-    sum(CASE WHEN o.word IS NULL THEN 0 ELSE coalesce(ln(l4.p), ln(1e-10)) END) + ln(p4.prior) AS log_score_4
-  FROM occ o
-  LEFT JOIN lik l0 ON o.word = l0.word AND l0.label = 0
-  LEFT JOIN lik l4 ON o.word = l4.word AND l4.label = 4
-  LEFT JOIN priors p0 ON p0.label = 0
-  LEFT JOIN priors p4 ON p4.label = 4
-  GROUP BY o.doc, o.review_id, o.label, p0.prior, p4.prior
-)
-SELECT review_id, actual_score, log_score_0, log_score_4 FROM post
-"""
-
-NB_B_FIT_PREDICT_SQL = NB_B_SCORES_SQL.replace(
-    "SELECT review_id, actual_score, log_score_0, log_score_4 FROM post",
-    "SELECT actual_score, CASE WHEN log_score_4 > log_score_0 THEN 4 ELSE 0 END AS predicted_score FROM post",
-)
-
-NB_B_EVALUATE_SQL = NB_B_FIT_PREDICT_SQL.replace(
-    "SELECT actual_score, CASE", ", pred AS (SELECT actual_score, CASE"
-).rstrip() + """)
-SELECT count(*) AS total_reviews,
-       100.0 * count(*) FILTER (WHERE actual_score = predicted_score) / nullif(count(*), 0) AS accuracy_percentage
-FROM pred
-"""
-
 TEST_UNSEEN_WORD_RATE_SQL = _model_sql("A") + _test_sql("A") + """
 , vocab_words AS (SELECT DISTINCT word FROM counts)
 SELECT t.label AS actual_score, count(*) AS tokens,

@@ -12,7 +12,6 @@ filtered side turns out small.
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +121,7 @@ def _same_nation_lines(
         nb, F.col("c_nationkey") == F.col("n_nationkey")
     )
     supp = supplier.select("s_suppkey", "s_nationkey").join(
-        F.broadcast(nations.select("n_nationkey")), F.col("s_nationkey") == F.col("n_nationkey")
+        F.broadcast(nations.select("n_nationkey")), F.col("s_nationkey") == F.col("n_nationkey"), "left_semi"
     ).select("s_suppkey", "s_nationkey")
     order_cust = orders.join(cust, F.col("o_custkey") == F.col("c_custkey"))
     lines = lineitem.select("l_orderkey", "l_suppkey", "l_extendedprice", "l_discount").join(
@@ -304,43 +303,3 @@ def large_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def large_volume_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return large_volume_customers(t["customer"], t["orders"], t["lineitem"])
-
-
-def benchmark_decision_support(
-    spark: SparkSession,
-    data_dirs: list[str],
-    shuffle_partitions: list[int] | None = None,
-    repeats: int = 1,
-) -> DataFrame:
-    """Time the three decision-support queries over several data folders (scale factors)
-    and shuffle widths, the way a cluster-size sweep would.
-
-    Spark keeps no result cache, and nothing is persisted between runs, so every timing
-    includes the full scan. Each query's result is materialised on the executors with a
-    ``noop`` write, so no result rows travel to the driver.
-    """
-    widths = shuffle_partitions or [int(spark.conf.get("spark.sql.shuffle.partitions"))]
-    original = spark.conf.get("spark.sql.shuffle.partitions")
-    queries = {
-        "pricing_summary": pricing_summary_job,
-        "local_supplier_volume": local_supplier_volume_job,
-        "large_volume_customers": large_volume_customers_job,
-    }
-    rows = []
-    try:
-        for data_dir in data_dirs:
-            for width in widths:
-                spark.conf.set("spark.sql.shuffle.partitions", str(width))
-                for name, job in queries.items():
-                    for run in range(1, repeats + 1):
-                        started = time.perf_counter()
-                        job(spark, data_dir).write.format("noop").mode("overwrite").save()
-                        rows.append((name, data_dir, width, run, time.perf_counter() - started))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", original)
-    schema = "query string, data_dir string, shuffle_partitions int, run int, seconds double"
-    return spark.createDataFrame(rows, schema)
-
-
-def decision_support_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return benchmark_decision_support(spark, [data_dir])

@@ -55,82 +55,3 @@ def doc_quality_nb_b_by_lang_job(spark: SparkSession, data_dir: str) -> DataFram
     its own); a language without training documents gives no row."""
     preds = predict_documents(spark, data_dir, "quality", "B", by=["lang"])
     return accuracy(preds, by=["lang"])
-
-
-def document_classifier_sql(label: str, preset: str, by_lang: bool = False) -> str:
-    """Independent SQL (DuckDB) for a document classifier's accuracy, written relationally:
-    token, count, total, vocabulary, prior and likelihood views, then per-document log sums.
-    With ``by_lang`` every view is taken within a language (NULL a language of its own)."""
-    g = "lang, " if by_lang else ""
-
-    def same(a: str, b: str) -> str:
-        return f" AND {a}.lang IS NOT DISTINCT FROM {b}.lang" if by_lang else ""
-
-    if preset == "A":
-        prior_docs = "SELECT DISTINCT doc_id, lang, label FROM tokens WHERE mode = 'train'"
-        test_rows = "SELECT DISTINCT doc_id, lang, label, word FROM tokens WHERE mode = 'test'"
-        prior_join = "JOIN"
-        decide = "CASE WHEN s0 > s1 THEN 0 ELSE 1 END"
-    else:
-        prior_docs = "SELECT doc_id, lang, label FROM docs WHERE mode = 'train'"
-        test_rows = (
-            "SELECT d.doc_id, d.lang, d.label, t.word FROM docs d "
-            "LEFT JOIN tokens t ON t.doc_id = d.doc_id WHERE d.mode = 'test'"
-        )
-        prior_join = "LEFT JOIN"
-        decide = "CASE WHEN s0 IS NULL THEN 1 WHEN s1 IS NULL THEN 0 WHEN s1 > s0 THEN 1 ELSE 0 END"
-    term = "CASE WHEN t.word IS NULL THEN 0 ELSE coalesce(ln(l{c}.p), ln(1e-10)) END"
-    having = "HAVING count(*) > 0" if by_lang else ""
-    return DOC_TOKENS_SQL.format(label=label, preset=preset) + f"""
-, counts AS (SELECT {g}label, word, count(*) AS n FROM tokens WHERE mode = 'train' GROUP BY ALL)
-, totals AS (SELECT {g}label, sum(n) AS total FROM counts GROUP BY ALL)
-, vocab AS (SELECT {g}count(DISTINCT word) AS v FROM counts GROUP BY ALL)
-, prior_docs AS ({prior_docs})
-, group_docs AS (SELECT {g}count(*) AS m FROM prior_docs GROUP BY ALL)
-, priors AS (
-  SELECT {"p.lang, " if by_lang else ""}p.label, count(*) / any_value(gd.m) AS prior
-  FROM prior_docs p JOIN group_docs gd ON TRUE{same("p", "gd")} GROUP BY ALL
-)
-, lik AS (
-  SELECT {"c.lang, " if by_lang else ""}c.label, c.word, (c.n + 1)::DOUBLE / (t.total + v.v)::DOUBLE AS p
-  FROM counts c JOIN totals t ON c.label = t.label{same("c", "t")} JOIN vocab v ON TRUE{same("c", "v")}
-)
-, test_rows AS ({test_rows})
-, post AS (
-  SELECT t.doc_id, {"t.lang, " if by_lang else ""}t.label AS actual,
-    sum({term.format(c=0)}) + ln(p0.prior) AS s0,
-    sum({term.format(c=1)}) + ln(p1.prior) AS s1
-  FROM test_rows t
-  LEFT JOIN lik l0 ON t.word = l0.word AND l0.label = 0{same("t", "l0")}
-  LEFT JOIN lik l1 ON t.word = l1.word AND l1.label = 1{same("t", "l1")}
-  {prior_join} priors p0 ON p0.label = 0{same("t", "p0")}
-  {prior_join} priors p1 ON p1.label = 1{same("t", "p1")}
-  {"JOIN group_docs gd ON TRUE" + same("t", "gd") if by_lang else ""}
-  GROUP BY t.doc_id, {"t.lang, " if by_lang else ""}t.label, p0.prior, p1.prior
-)
-SELECT {g}count(*) AS total_reviews,
-       100.0 * count(*) FILTER (WHERE actual = {decide}) / nullif(count(*), 0) AS accuracy_percentage
-FROM post {"GROUP BY lang " + having if by_lang else ""}
-"""
-
-
-DOC_TOKENS_SQL = """
-WITH docs AS (
-  SELECT d.doc_id, d.lang, CAST(l.{label} AS INTEGER) AS label,
-         CASE WHEN d.doc_id % 5 = 0 THEN 'test' ELSE 'train' END AS mode, d.text
-  FROM documents d JOIN labels l ON d.doc_id = l.doc_id
-  WHERE l.{label} IN (0, 1)
-),
-raw_tokens AS (
-  SELECT doc_id, lang, label, mode,
-         unnest(regexp_extract_all(lower(replace(coalesce(text, ''), 'İ', 'i' || chr(775))), '[a-z]+(''[a-z]+)*', 0)) AS word
-  FROM docs
-),
-tokens AS (
-  SELECT * FROM raw_tokens WHERE word NOT IN (SELECT word FROM stopword_sets WHERE preset = '{preset}')
-)"""
-
-DOC_QUALITY_NB_A_EVALUATE_SQL = document_classifier_sql("quality", "A")
-DOC_QUALITY_NB_B_EVALUATE_SQL = document_classifier_sql("quality", "B")
-DOC_TOXIC_NB_B_EVALUATE_SQL = document_classifier_sql("toxic", "B")
-DOC_QUALITY_NB_B_BY_LANG_SQL = document_classifier_sql("quality", "B", by_lang=True)

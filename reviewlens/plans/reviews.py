@@ -361,7 +361,7 @@ UNPIVOT (n FOR issue IN (label_null, label_out_of_range, text_null, text_no_word
 
 def approx_vocabulary_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct training words (classes 0 and 4, preset A tokens),
-    from a HyperLogLog++ sketch; exact for small vocabularies."""
+    from a theta sketch; exact for small vocabularies."""
     words = review_docs(spark, data_dir, "train", "A", keep=()).select(F.explode("words").alias("word"))
     v = approx_distinct(words, "word")
     return spark.createDataFrame([(v,)], "v_estimate bigint")

@@ -39,7 +39,11 @@ QUARANTINE_COLUMNS = ("feed_seq", "data", "received_at", "source", "reason")
 RECORD_COLUMNS = ("review_id", "feed_seq", "label", "text", "business_id", "posted_at", "mode")
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
+WIDE_INTEGER = r"^DECIMAL\([0-9]+,0\)\z"  # the type of a JSON integer beyond 64 bits
+# A full date, time and offset; the conversion alone would also take parts of them.
+INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+END_OF_RECORD = "end-of-record"
 
 
 def _field(v: Column, name: str) -> Column:
@@ -69,10 +73,11 @@ def _label_out_of_range(v: Column) -> Column:
     kind = _field_type(v, "label")
     text = F.try_variant_get(v, "$.label", "string")
     wide = T.DecimalType(38, 0)
-    number = F.when(kind.isin(*INTEGER_TYPES), F.try_variant_get(v, "$.label", "decimal(38,0)")).when(
+    integer = kind.isin(*INTEGER_TYPES) | kind.rlike(WIDE_INTEGER)
+    number = F.when(integer, F.try_variant_get(v, "$.label", "decimal(38,0)")).when(
         (kind == "STRING") & text.rlike(DECIMAL_INTEGER), text.try_cast(wide)
     )
-    integer_like = kind.isin(*INTEGER_TYPES) | ((kind == "STRING") & text.rlike(DECIMAL_INTEGER))
+    integer_like = integer | ((kind == "STRING") & text.rlike(DECIMAL_INTEGER))
     return F.when(integer_like, number.isNull() | ~number.between(0, 4)).otherwise(kind == "STRING")
 
 
@@ -84,8 +89,14 @@ def payload_digest(data: Column) -> Column:
 
 
 def with_json(feed: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed VARIANT, NULL for invalid JSON) and ``_is_object``."""
-    v = F.try_parse_json(F.col("data"))
+    """Add ``_v`` (the parsed VARIANT, NULL for invalid JSON) and ``_is_object``.
+
+    The parser ignores what follows a complete value. So the payload is parsed as the first
+    element of a list, and counts only if the marker behind it comes second and last.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("data"), F.lit(f',"{END_OF_RECORD}"]')))
+    alone = (F.try_variant_get(listed, "$[1]", "string") == END_OF_RECORD) & F.variant_get(listed, "$[2]", "variant").isNull()
+    v = F.when(alone, F.variant_get(listed, "$[0]", "variant"))
     return feed.withColumn("_v", v).withColumn(
         "_is_object", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT<"), F.lit(False))
     )
@@ -93,12 +104,13 @@ def with_json(feed: DataFrame) -> DataFrame:
 
 def typed_fields(v: Column) -> list[Column]:
     """The typed record fields read from a parsed object."""
+    posted = _string_field(v, "posted_at")
     return [
         _string_field(v, "review_id").alias("review_id"),
         _label(v).alias("label"),
         _string_field(v, "text").alias("text"),
         _string_field(v, "business_id").alias("business_id"),
-        F.try_to_timestamp(_string_field(v, "posted_at")).alias("posted_at"),
+        F.when(posted.rlike(INSTANT), F.try_to_timestamp(posted)).alias("posted_at"),
         _string_field(v, "mode").alias("mode"),
     ]
 

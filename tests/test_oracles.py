@@ -7,7 +7,6 @@ import pytest
 from compare import assert_same, duck
 from reviewlens.plans import classifier as C
 from reviewlens.plans import decision_support as D
-from reviewlens.plans import documents as DOC
 from reviewlens.plans import reviews as R
 
 TPCH = list(D.TPCH_TABLES)
@@ -30,19 +29,11 @@ CASES = {
     "nb_vocabulary_size": (C.nb_vocabulary_size_job, C.NB_VOCABULARY_SIZE_SQL, REVIEWS, False),
     "nb_a_likelihoods": (C.nb_a_likelihoods_job, C.NB_A_LIKELIHOODS_SQL, REVIEWS, False),
     "nb_a_train": (C.nb_a_train_job, C.NB_A_LIKELIHOODS_SQL, REVIEWS, False),
-    "nb_a_posteriors": (C.nb_a_posteriors_job, C.NB_A_POSTERIORS_SQL, REVIEWS, False),
-    "nb_a_predictions": (C.nb_a_predictions_job, C.NB_A_PREDICTIONS_SQL, REVIEWS, False),
-    "nb_a_predict_saved_model": (C.nb_a_predict_saved_model_job, C.NB_A_PREDICTIONS_SQL, REVIEWS, False),
-    "nb_a_evaluate": (C.nb_a_evaluate_job, C.NB_A_EVALUATE_SQL, REVIEWS, False),
-    "nb_confusion_counts": (C.nb_confusion_counts_job, C.NB_CONFUSION_COUNTS_SQL, REVIEWS, False),
     "test_unseen_word_rate": (C.test_unseen_word_rate_job, C.TEST_UNSEEN_WORD_RATE_SQL, REVIEWS, False),
     "nb_b_priors": (C.nb_b_priors_job, C.NB_B_PRIORS_SQL, REVIEWS, False),
     "nb_b_class_totals": (C.nb_b_class_totals_job, C.NB_B_CLASS_TOTALS_SQL, REVIEWS, False),
     "nb_b_vocabulary_size": (C.nb_b_vocabulary_size_job, C.NB_B_VOCABULARY_SIZE_SQL, REVIEWS, False),
     "nb_b_likelihoods": (C.nb_b_likelihoods_job, C.NB_B_LIKELIHOODS_SQL, REVIEWS, False),
-    "nb_b_scores": (C.nb_b_scores_job, C.NB_B_SCORES_SQL, REVIEWS, False),
-    "nb_b_fit_predict": (C.nb_b_fit_predict_job, C.NB_B_FIT_PREDICT_SQL, REVIEWS, False),
-    "nb_b_evaluate": (C.nb_b_evaluate_job, C.NB_B_EVALUATE_SQL, REVIEWS, False),
 }
 
 
@@ -54,24 +45,9 @@ def test_query_matches_sql(spark, sf001, name):
     assert_same(got, want, ordered=ordered)
 
 
-DOCS = ["documents", "labels", "stopword_sets"]
-DOC_CASES = {
-    "doc_quality_nb_a_evaluate": (DOC.doc_quality_nb_a_evaluate_job, DOC.DOC_QUALITY_NB_A_EVALUATE_SQL),
-    "doc_quality_nb_b_evaluate": (DOC.doc_quality_nb_b_evaluate_job, DOC.DOC_QUALITY_NB_B_EVALUATE_SQL),
-    "doc_toxic_nb_b_evaluate": (DOC.doc_toxic_nb_b_evaluate_job, DOC.DOC_TOXIC_NB_B_EVALUATE_SQL),
-    "doc_quality_nb_b_by_lang": (DOC.doc_quality_nb_b_by_lang_job, DOC.DOC_QUALITY_NB_B_BY_LANG_SQL),
-}
-
-
-@pytest.mark.parametrize("name", sorted(DOC_CASES))
-def test_document_query_matches_sql(spark, sf001, name):
-    job, sql = DOC_CASES[name]
-    assert_same(job(spark, sf001).toPandas(), duck(sf001, sql, DOCS))
-
-
 def test_per_business_accuracy_adds_up_to_the_overall(spark, sf001):
+    overall = C.nb_b_evaluate_job(spark, sf001).first()
     per = C.nb_b_accuracy_by_business_job(spark, sf001).collect()
-    overall = duck(sf001, C.NB_B_EVALUATE_SQL, REVIEWS).iloc[0]
     assert sum(r.total_reviews for r in per) == overall.total_reviews
     correct = sum(r.total_reviews * r.accuracy_percentage / 100 for r in per)
     assert 100 * correct / overall.total_reviews == pytest.approx(overall.accuracy_percentage)

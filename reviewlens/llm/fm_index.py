@@ -49,16 +49,25 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     rank = text.astype(np.int64) + 1
     order = np.argsort(rank, kind="stable")
     while known < depth:
-        key = rank * (n + int(text.max()) + 2)
+        key = rank * (int(rank.max()) + 1)
         key[: n - known] += rank[known:]
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
+        order, ordered = _sorted(key)
         rank = np.empty(n, dtype=np.int64)
         rank[order] = np.concatenate([[1], 1 + np.cumsum(ordered[1:] != ordered[:-1])])
         known *= 2
     return order
 
 
+def _sorted(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``key`` and its sorted values."""
+    bits = len(key).bit_length()
+    if int(key.max()).bit_length() + bits < 64:  # sorting values with their places is faster than argsort
+        both = np.sort((key << bits) | np.arange(len(key)))
+        return both & ((1 << bits) - 1), both >> bits
+    order = np.argsort(key, kind="stable")
+    return order, key[order]
+
+
 class FMIndex:
     """Finds word sequences of up to ``depth`` words in ``text`` (small integers) by backward search.
 

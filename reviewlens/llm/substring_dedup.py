@@ -36,15 +36,17 @@ def _places(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row in frame.itertuples():
-                words = words_of(row.text)
-                parts = [(p["start"], p["windows"]) for p in row.parts] if "parts" in frame else [(0, len(words))]
+            found, rows = [], []
+            for number, text in enumerate(frame["text"]):
+                words = words_of(text)
+                parts = [(p["start"], p["windows"]) for p in frame["parts"].iloc[number]] if "parts" in frame else [(0, len(words))]
                 for begin, windows in parts:
-                    start, count, anchor, digest = passages(words[begin : begin + windows + window - 1], window, anchor_words)
-                    if len(start):
-                        yield pd.DataFrame(
-                            {"doc_id": row.doc_id, "text_key": row.text_key, "start": start + begin, "windows": count, "anchor": anchor, "digest": digest}
-                        )
+                    start, *rest = passages(words[begin : begin + windows + window - 1], window, anchor_words)
+                    found.append((start + begin, *rest))
+                    rows.append(np.full(len(start), number))
+            if rows:
+                made = frame[KEY].iloc[np.concatenate(rows)]
+                yield made.assign(**dict(zip(("start", "windows", "anchor", "digest"), map(np.concatenate, zip(*found)))))
 
     return texts.mapInPandas(cut, PLACES)
 
@@ -133,12 +135,13 @@ def _passage_texts(texts: DataFrame, places: DataFrame) -> DataFrame:
 def _with_words(wanted: DataFrame, window: int) -> DataFrame:
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row in frame.itertuples():
-                words = words_of(row.text)
-                made = pd.DataFrame(list(row.wanted))
-                ends = made["start"] + made["windows"] + window - 1
-                made["words"] = [b" ".join(words[a:b]) for a, b in zip(made["start"], ends)]
-                yield made.assign(low=row.doc_id)[["anchor", "digest", "low", "high", "words"]]
+            rows = []
+            for doc_id, text, places in zip(frame["doc_id"], frame["text"], frame["wanted"]):
+                words = words_of(text)
+                for p in places:
+                    passage = b" ".join(words[p["start"] : p["start"] + p["windows"] + window - 1])
+                    rows.append((p["anchor"], p["digest"], doc_id, p["high"], passage))
+            yield pd.DataFrame(rows, columns=["anchor", "digest", "low", "high", "words"])
 
     return wanted.mapInPandas(read, "anchor long, digest long, low long, high long, words binary")
 

@@ -3,22 +3,17 @@
 * :func:`approx_distinct` estimates a number of distinct values with a theta sketch,
   which needs one pass, a fixed-size sketch per partition and no shuffle of the values
   themselves. Counts that fit into the sketch are exact.
-* :func:`heavy_hitters` finds the frequent values with a Misra-Gries summary per partition
-  (``k`` counters, vectorised per Arrow batch), merged by summing the counters of all
-  partitions. Each estimate undercounts its value by at most ``T / (k + 1)``, ``T`` being the
-  number of values, and never overcounts, so thresholds on the estimate are exact tests.
+* :func:`heavy_hitters` finds the frequent values and their approximate counts with a fixed
+  number of counters per partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import materialize
-
 
 def approx_distinct(df: DataFrame, column: str, log_entries: int = 14) -> int:
     """Estimated number of distinct non-NULL values of ``column``: exact up to about
@@ -27,42 +22,20 @@ def approx_distinct(df: DataFrame, column: str, log_entries: int = 14) -> int:
     return int(df.agg(sketch.alias("v")).first()["v"] or 0)
 
 
-def _misra_gries(k: int, column: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            batch = pdf[column].dropna().value_counts()
-            total += int(batch.sum())
-            counters = counters.add(batch, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        words = pd.DataFrame({"value": counters.index.astype(object), "n": counters.values.astype("int64")})
-        totals = pd.DataFrame({"value": [None], "n": [total]})
-        yield pd.concat([words, totals], ignore_index=True)
-
-    return summarise
-
+def heavy_hitters(values: DataFrame, column: str, min_share: float, tracked: int = 20_000) -> DataFrame:
+    """``(value, n_estimate)`` for the values that make up at least ``min_share`` of all
+    non-NULL ones, by their estimated count.
 
-def heavy_hitters(
-    values: DataFrame,
-    column: str,
-    min_share: float,
-    k: int = 2000,
-) -> DataFrame:
-    """``(value, n_estimate)`` for every value whose estimated count is at least
-    ``min_share`` of all (non-NULL) values.
-
-    One pass builds a ``k``-counter summary per partition plus the partition's total; the
-    summaries (at most ``k + 1`` rows per partition) are written once, the totals summed to
-    one number and the counters summed per value.
+    One pass and one aggregation. Each partition keeps ``tracked`` counters, so an estimate is
+    off by at most ``3.5 / tracked`` of all values; values that close to ``min_share`` may be
+    taken for more or less frequent than they are.
     """
-    summaries = materialize(values.select(column).mapInPandas(_misra_gries(k, column), "value string, n long"), "summaries")
-    total = summaries.where(F.col("value").isNull()).agg(F.sum("n").alias("t")).first()["t"] or 0
+    most = math.ceil(1 / min_share) + 1  # no more values can be that frequent
+    found = values.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {most}, {max(tracked, most)})").alias("top"), F.count("*").alias("total")
+    )
     return (
-        summaries.where(F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(F.sum("n").alias("n_estimate"))
-        .where(F.col("n_estimate") >= F.lit(min_share * total))
+        found.select("total", F.inline("top"))
+        .where(F.col("count") >= F.col("total") * min_share)
+        .select(F.col("item").alias("value"), F.col("count").alias("n_estimate"))
     )

@@ -188,8 +188,10 @@ FILE_ISSUES = (
 def row_digest(df: DataFrame) -> Column:
     """A SHA-256 digest of a row's full content (all columns, NULLs included): equal rows
     have equal digests, and two different rows collide with probability about 2^-128 even
-    over 10^19 rows, so the digest stands in for the row wherever rows are compared."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+    over 10^19 rows, so the digest stands in for the row wherever rows are compared. Timestamps
+    enter in full microseconds, of which JSON text would keep only the milliseconds."""
+    columns = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
 
 
 def validate_reviews(reviews: DataFrame, file: str) -> DataFrame:
@@ -369,7 +371,7 @@ def approx_vocabulary_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent training words (labels 0..4, preset A tokens) and their approximate counts,
-    from one bounded-memory Misra-Gries pass: every word with at least 0.5 % of all tokens
-    is reported, none below 0.4 %, each count within 0.05 % of the token total."""
+    from one bounded-memory pass: every word with at least 0.5 % of all tokens is reported,
+    none below 0.4 %, each count within 0.05 % of the token total."""
     words = review_docs(spark, data_dir, "train", "A", STAR_CLASSES, keep=()).select(F.explode("words").alias("word"))
-    return heavy_hitters(words, "word", min_share=0.004).select(F.col("value").alias("word"), "n_estimate")
+    return heavy_hitters(words, "word", min_share=0.0045).select(F.col("value").alias("word"), "n_estimate")

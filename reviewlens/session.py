@@ -66,17 +66,34 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the layout of job folders and stream state. Streams resume from the checkpoint
 # in their job folder; a change to a stream's state or output layout bumps this version so a
 # new run starts from a fresh checkpoint instead of an incompatible one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` (local, HDFS or an object store) and its path object."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def input_stamp(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and modification times of the tables in ``data_dir``: it changes when a
+    table is replaced."""
+    fs, folder = file_system(spark, data_dir)
+    tables = []
+    for table in fs.listStatus(folder):
+        size = fs.getContentSummary(table.getPath()).getLength() if table.isDirectory() else table.getLen()
+        tables.append((table.getPath().getName(), size, table.getModificationTime()))
+    return repr(sorted(tables))
 
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable folder for one job's tables over one input folder.
 
     Reruns over the same input reuse (and overwrite) the same folder, and streams resume
-    from the checkpoint kept there; different inputs never share one, so jobs over two data
-    sets cannot clobber each other's tables.
+    from the checkpoint kept there. Different inputs never share one, so jobs over two data
+    sets cannot clobber each other's tables, and a job whose input was replaced starts anew.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    tag = hashlib.sha1((os.path.abspath(data_dir) + input_stamp(spark, data_dir)).encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{shared_dir(spark)}/reviewlens/layout-{LAYOUT_VERSION}/{base}-{tag}/{job}"
 

@@ -61,12 +61,12 @@ def test_heavy_hitters_bounds(spark):
     # a skewed vocabulary: a few very frequent words and a long tail
     words = [f"t{int(rnd.paretovariate(1.1))}" for _ in range(60_000)]
     df = spark.createDataFrame([(w,) for w in words], "w string").repartition(6)
-    got = {r.value: r.n_estimate for r in heavy_hitters(df, "w", min_share=0.004, k=300).collect()}
+    got = {r.value: r.n_estimate for r in heavy_hitters(df, "w", min_share=0.0045).collect()}
     exact = Counter(words)
     total = len(words)
     assert {w for w, c in exact.items() if c >= 0.005 * total} <= set(got)
     assert not {w for w, c in exact.items() if c < 0.004 * total} & set(got)
-    assert all(0 <= exact[w] - n <= total / 301 for w, n in got.items())
+    assert all(abs(exact[w] - n) <= 0.0005 * total for w, n in got.items())
 
 
 def test_bag_of_words_adds_up_to_the_token_count(spark, sf001):

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import naive_bayes as nb
@@ -115,20 +115,15 @@ def nb_a_likelihoods_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_word_class_counts(docs: DataFrame, classes: Sequence[int] = BINARY_CLASSES) -> DataFrame:
     """``(score, word, n, docs)``: occurrences of each word per class and the number of that
-    class's documents containing it, from one aggregation (occurrence rows and per-document
-    distinct-word rows are unioned and summed together)."""
+    class's documents containing it, from one scan and one aggregation: each document gives an
+    entry per occurrence and one per distinct word."""
     kept = docs.where(F.col("label").isin(list(classes)))
-    occurrences = kept.select(
-        F.col("label").alias("score"), F.explode("words").alias("word"), F.lit(1).alias("o"), F.lit(0).alias("d")
-    )
-    presence = kept.select(
-        F.col("label").alias("score"),
-        F.explode(F.array_distinct("words")).alias("word"),
-        F.lit(0).alias("o"),
-        F.lit(1).alias("d"),
-    )
+
+    def entries(words: str | Column, occurrence: int) -> Column:
+        return F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(occurrence).alias("o"), F.lit(1 - occurrence).alias("d")))
+
     return (
-        occurrences.unionByName(presence)
+        kept.select(F.col("label").alias("score"), F.inline(F.concat(entries("words", 1), entries(F.array_distinct("words"), 0))))
         .groupBy("score", "word")
         .agg(F.sum("o").cast("long").alias("n"), F.sum("d").cast("long").alias("docs"))
     )
@@ -208,23 +203,28 @@ def nb_a_predict_saved_model_job(spark: SparkSession, data_dir: str) -> DataFram
     return scorer.predict(test, ["review_id"])
 
 
-def nb_indicative_words(likelihoods: DataFrame, k: int = 20, low: int = 0, high: int = 4) -> DataFrame:
+def nb_indicative_words(model: nb.NaiveBayesModel, k: int = 20, low: int = 0, high: int = 4) -> DataFrame:
     """Words most favouring each class by ``r(w) = ln p(w, high) - ln p(w, low)``, over words
-    observed in both classes: ``(score, rank, word, log_ratio)``, ties by word."""
-    pairs = likelihoods.groupBy("word").agg(
-        F.max(F.when(F.col("score") == high, F.ln("p_word_given_score"))).alias("lh"),
-        F.max(F.when(F.col("score") == low, F.ln("p_word_given_score"))).alias("ll"),
-    ).where(F.col("lh").isNotNull() & F.col("ll").isNotNull())
-    ratios = pairs.select("word", (F.col("lh") - F.col("ll")).alias("log_ratio"))
-    both = ratios.select(F.lit(high).alias("score"), "word", "log_ratio", (-F.col("log_ratio")).alias("key")).unionByName(
-        ratios.select(F.lit(low).alias("score"), "word", "log_ratio", F.col("log_ratio").alias("key"))
+    observed in both classes: ``(score, rank, word, log_ratio)``, ties by word.
+
+    ``r`` orders words like ``(n(w, high) + 1) / (n(w, low) + 1)``, whose equal values are equal
+    to the last digit, so words are ranked by that."""
+    hi, lo = model.classes.index(high), model.classes.index(low)
+    odds = (F.col(f"n_{hi}") + 1) / (F.col(f"n_{lo}") + 1)
+    sizes = (F.col(f"total_{lo}") + F.col("V")) / (F.col(f"total_{hi}") + F.col("V"))
+    ratios = (
+        model.with_stats(model.word_counts)
+        .where((F.col(f"n_{hi}") > 0) & (F.col(f"n_{lo}") > 0))
+        .select("word", odds.alias("odds"), F.ln(odds * sizes).alias("log_ratio"))
     )
+    sides = F.array(*[F.struct(F.lit(c).alias("score"), key.alias("key")) for c, key in ((high, -F.col("odds")), (low, F.col("odds")))])
+    both = ratios.select("word", "log_ratio", F.inline(sides))
     ranked = top_k_per_group(both, ["score"], [F.asc("key"), F.asc("word")], k, spread_col="word")
     return ranked.select("score", F.col("rank").cast("int").alias("rank"), "word", "log_ratio")
 
 
 def nb_indicative_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nb_indicative_words(train_reviews(spark, data_dir, "A").likelihoods())
+    return nb_indicative_words(train_reviews(spark, data_dir, "A"))
 
 
 def test_unseen_word_rate(model: nb.NaiveBayesModel, test_docs: DataFrame) -> DataFrame:
@@ -232,10 +232,11 @@ def test_unseen_word_rate(model: nb.NaiveBayesModel, test_docs: DataFrame) -> Da
     the training vocabulary, and their share."""
     vocab = model.word_counts.select("word", F.lit(True).alias("seen"))
     tokens = test_docs.select(F.col("label").alias("actual_score"), F.explode("words").alias("word"))
+    counts = tokens.groupBy("actual_score", "word").agg(F.count(F.lit(1)).alias("n"))  # frequent words join once
     return (
-        tokens.join(vocab, "word", "left")
+        counts.join(vocab, "word", "left")
         .groupBy("actual_score")
-        .agg(F.count(F.lit(1)).alias("tokens"), F.count_if(F.col("seen").isNull()).alias("unseen_tokens"))
+        .agg(F.sum("n").alias("tokens"), F.sum(F.when(F.col("seen").isNull(), F.col("n")).otherwise(0)).alias("unseen_tokens"))
         .withColumn("unseen_share", F.col("unseen_tokens") / F.col("tokens"))
     )
 

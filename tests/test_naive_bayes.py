@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -226,11 +227,11 @@ def test_no_training_documents(spark):
 
 def test_indicative_words_match_brute_force(spark, sf001):
     model = train_reviews(spark, sf001, "A")
-    lik = {(r.score, r.word): r.p_word_given_score for r in model.likelihoods().collect()}
-    both = {w for (c, w) in lik if c == 0} & {w for (c, w) in lik if c == 4}
-    ratio = {w: math.log(lik[(4, w)]) - math.log(lik[(0, w)]) for w in both}
+    n = {(r.score, r.word): r.n for r in model.word_class_counts().collect()}
+    both = {w for (c, w) in n if c == 0} & {w for (c, w) in n if c == 4}
+    ratio = {w: Fraction(n[(4, w)] + 1, n[(0, w)] + 1) for w in both}
     top4 = sorted(both, key=lambda w: (-ratio[w], w))[:20]
     top0 = sorted(both, key=lambda w: (ratio[w], w))[:20]
-    got = sorted((r.score, r["rank"], r.word) for r in nb_indicative_words(model.likelihoods()).collect())
+    got = sorted((r.score, r["rank"], r.word) for r in nb_indicative_words(model).collect())
     want = sorted([(4, i + 1, w) for i, w in enumerate(top4)] + [(0, i + 1, w) for i, w in enumerate(top0)])
     assert got == want

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 
 class BitRanks:
@@ -88,14 +89,18 @@ class FMIndex:
         elsewhere in the text too, and, for those of full length, the interval of the suffix
         order that holds all its places (elsewhere the interval is of no use).
         """
-        length = np.zeros(len(ends), dtype=np.int64)
+        length, n_symbols = np.zeros(len(ends), dtype=np.int64), len(self.first) - 1
         low, high = self.first[self.text[ends]], self.first[self.text[ends] + 1]
         alive = np.flatnonzero(high - low > 1)
         length[alive] = 1
         for step in range(1, self.depth):
-            symbols = self.text[ends[alive] - step]
-            low[alive] = self.first[symbols] + self.last_column.count_before(symbols, low[alive])
-            high[alive] = self.first[symbols] + self.last_column.count_before(symbols, high[alive])
+            # Equal sequences have one interval, so each different one is looked up once.
+            sequence, looked_up = pd.factorize(low[alive] * n_symbols + self.text[ends[alive] - step])
+            upper = np.empty(len(looked_up), dtype=np.int64)
+            upper[sequence] = high[alive]
+            lower, symbols = np.divmod(looked_up, n_symbols)
+            low[alive] = (self.first[symbols] + self.last_column.count_before(symbols, lower))[sequence]
+            high[alive] = (self.first[symbols] + self.last_column.count_before(symbols, upper))[sequence]
             alive = alive[high[alive] - low[alive] > 1]
             length[alive] = step + 1
         return length, low, high

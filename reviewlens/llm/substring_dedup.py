@@ -52,24 +52,23 @@ def _places(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
 
 def _shared(places: DataFrame) -> DataFrame:
-    """The anchors that several documents have, with the number of their different passages."""
-    each = places.groupBy("anchor", "digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    anchors = each.groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("n"))
-    return anchors.where("low < high").select("anchor", "n")
+    """The passages whose anchor several documents have."""
+    anchors = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    return places.join(anchors, "anchor", "left_semi")
 
 
 def _shared_places(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     """The passages that may repeat. Under an anchor with a crowd of different passages (a common
     phrase in ever other surroundings) each window becomes a passage with its own anchor."""
     places = materialize(_places(texts, window, ANCHOR_WORDS), "passages")
-    shared = materialize(_shared(places), "passage-anchors")
-    found = places.join(shared.where(F.col("n") <= crowd), "anchor", "left_semi")
-    crowded = shared.where(F.col("n") > crowd)
-    if not crowded.isEmpty():
-        parts = places.join(crowded, "anchor", "left_semi").groupBy(KEY).agg(F.collect_set(F.struct("start", "windows")).alias("parts"))
-        single = materialize(_places(texts.join(parts, KEY), window, window), "passage-windows")
-        found = found.unionByName(single.join(_shared(single), "anchor", "left_semi"))
-    return materialize(found.select(places.columns).distinct(), "shared-passages")
+    shared = materialize(_shared(places), "shared-passages")
+    different = shared.groupBy("anchor", "digest").agg(F.lit(1)).groupBy("anchor").agg(F.count("*").alias("n"))
+    crowded = materialize(different.where(F.col("n") > crowd).select("anchor"), "crowded-anchors")
+    if crowded.isEmpty():
+        return shared
+    parts = shared.join(crowded, "anchor", "left_semi").groupBy(KEY).agg(F.collect_set(F.struct("start", "windows")).alias("parts"))
+    single = materialize(_places(texts.join(parts, KEY), window, window), "passage-windows")
+    return materialize(shared.join(crowded, "anchor", "left_anti").unionByName(_shared(single)), "split-passages")
 
 
 def _owners(shard: pd.DataFrame, window: int) -> pd.DataFrame:

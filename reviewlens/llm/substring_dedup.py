@@ -184,11 +184,18 @@ def remove_repeated_passages(
     texts = keyed.where("doc_id is not null and text is not null")
     places = _shared_places(texts, window, crowd)
     runs = materialize(_search(_with_words(_passage_texts(texts, places), window), window, shard_bytes), "repeats")
+    # One row per passage, so that each place joins once, however many runs its passage has.
+    by_passage = runs.groupBy("anchor", "digest").agg(F.collect_list(F.struct("first", "last", "owner")).alias("runs"))
+    earlier = F.filter("runs", lambda run: run["owner"] < F.col("doc_id"))
+    spans = F.transform(
+        earlier,
+        lambda run: F.struct((F.col("start") + run["first"]).alias("start"), (F.col("start") + run["last"] + window).alias("end")),
+    )
     cuts = (
-        places.join(runs, ["anchor", "digest"])
-        .where("owner < doc_id")
+        places.join(by_passage, ["anchor", "digest"])
+        .where(F.exists("runs", lambda run: run["owner"] < F.col("doc_id")))
         .groupBy(KEY)
-        .agg(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + window).alias("end"))).alias("cuts"))
+        .agg(F.flatten(F.collect_set(spans)).alias("cuts"))
     )
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept string")
     result = keyed.join(cuts, KEY, "left").select("doc_id", cut("text", "cuts").alias("cut"))

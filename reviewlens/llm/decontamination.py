@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from reviewlens.llm.common import free_names
 from reviewlens.sources.tables import load_table
 
-MASKS = ("11011011", "110101011", "101110011")  # 1: the word counts, 0: it may differ
+# 1: the word counts, 0: it may differ. Together they meet every passage with 12 of 15 equal words.
+MASKS = ("11011011", "110101011", "101110011", "11111")
+SHORT_MASKS = ("111", "11011")  # the same for items shorter than the window, from 5 words on
+SHORTEST_ITEM = 5
 WINDOW = 15  # words that are compared around a hit
 MATCHING = 0.8  # share of the window that must be equal
 SEEDS_AT_ONCE = 1_000_000  # seeds of benchmark items that are broadcast together, about 50 MB
@@ -99,13 +102,19 @@ def _contaminated(
         benchmark[item_text].alias("text"),
     ).distinct()
     items = _with_words(items, F.col("text"), "words").select("item", "item_id", "words")
-    seeds = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    blocks = -(-seeds * len(masks) // seeds_at_once) or 1
+    size = F.size("words")
+    short = (size >= SHORTEST_ITEM) & (size < window)
+    long_words, short_words = items.agg(F.sum(F.when(size >= window, size)), F.sum(F.when(short, size))).first()
+    groups = [(items.where(size >= window), long_words or 0, masks)]
+    if short_words:
+        groups.append((items.where(short), short_words, SHORT_MASKS))
     found = None
-    for block in range(blocks):
-        part = items.where(F.pmod("item", F.lit(blocks)) == block) if blocks > 1 else items
-        one = _overlaps(texts, part, masks, window, matching)
-        found = one if found is None else found.union(one)
+    for group, seeds, own_masks in groups:
+        blocks = -(-seeds * len(own_masks) // seeds_at_once) or 1
+        for block in range(blocks):
+            part = group.where(F.pmod("item", F.lit(blocks)) == block) if blocks > 1 else group
+            one = _overlaps(texts, part, own_masks, window, matching)
+            found = one if found is None else found.union(one)
     return found
 
 
@@ -130,9 +139,10 @@ def benchmark_overlaps(
     ``start_word`` (where the item would begin in the document, from 0; negative if its
     beginning is cut off).
 
-    Null and empty texts overlap with nothing, and neither do items shorter than the shortest
-    mask. Repeated rows give one result. Other columns are ignored. The benchmark is broadcast
-    in blocks of at most ``seeds_at_once`` seeds, one pass over the documents for each.
+    Null and empty texts overlap with nothing, and neither do items of fewer than 5 words, which
+    ordinary texts hold by chance. Repeated rows give one result. Other columns are ignored. The
+    benchmark is broadcast in blocks of at most ``seeds_at_once`` seeds, one pass over the
+    documents for each; items shorter than ``window`` have blocks of their own.
     """
     found = _contaminated(docs, benchmark, doc_id, text, item_id, item_text, masks, window, matching, seeds_at_once)
     return found.select("doc_id", "item_id", "matching_words", "equal_words", "start_word")

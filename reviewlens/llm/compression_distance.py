@@ -5,51 +5,64 @@ These helpers run inside Arrow batches.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from itertools import accumulate
+from hashlib import blake2b
 
 import numpy as np
 import zstandard
 
 WINDOW_WORDS = 10
+SHORTEST, LONGEST = 4, 8  # characters of a word's beginning
+# Quotes, brackets and other signs before a word, as a pattern that Java and Python read alike.
+LEADING_SIGNS = r"^[!-/:-@\[-`{-~¡«¿‘-„‹]+"
 # Bytes that begin every window and end both dictionaries. They always compress, so zstandard
 # never falls back to storing a window as it is, and small savings show in its length.
 _CARRIER = bytes((7 * i * i + 31 * i) % 256 for i in range(32))
-_WORDS_KEPT = 500_000  # coded words that a worker remembers, about 60 MB
+_END = bytes(8)  # follows every window, as zstandard looks for no match in the last 8 bytes
+_WORDS_KEPT = 500_000  # coded words that a worker remembers, about 80 MB
 
 
-def _step(state: int, byte: int) -> int:
-    return (5 * state + 167 * byte + 13) & 255
+_SIGNS = re.compile(LEADING_SIGNS)
 
 
-def coded(letters: bytes) -> bytes:
-    """A word written so that each byte depends on all before it. Two words then share bytes
-    only from their beginnings on, and a dictionary cannot match the middle of a word."""
-    return bytes(accumulate(letters, _step, initial=77))[1:]
+def coded(string: str) -> bytes:
+    """A string as 8 bytes that no other string shares, so a dictionary matches it as a whole or
+    not at all. Otherwise ordinary words with nearly the same beginning would save bytes too."""
+    return blake2b(string.encode(), digest_size=8).digest()
 
 
 class CompressionDistance:
-    """Compares windows under two dictionaries, each a list of words or beginnings of words,
-    the most telling first. A whole word ends with a space."""
+    """Compares windows under two dictionaries, each of words or beginnings of words. A whole
+    word ends with a space. The toxic dictionary has the ordinary strings as well, so that common
+    words around a toxic one do not outweigh it."""
 
     def __init__(self, toxic: Sequence[str], ordinary: Sequence[str], window_words: int = WINDOW_WORDS):
         self.window_words = window_words
-        self._known: dict[bytes, bytes] = {}
-        self._toxic, self._ordinary = self._compressor(toxic), self._compressor(ordinary)
+        self._known: dict[str, bytes] = {}
+        self._strings = {*toxic, *ordinary}
+        self._toxic, self._ordinary = self._compressor([*ordinary, *toxic]), self._compressor(ordinary)
 
     @staticmethod
     def _compressor(strings: Sequence[str]):
-        content = b"".join(coded(s.encode()) for s in reversed(strings)) + _CARRIER
+        content = b"".join(map(coded, strings)) + _CARRIER
+        log = max(13, len(content).bit_length() + 1)  # all of the dictionary stays in reach
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         settings = zstandard.ZstdCompressionParameters(
-            window_log=12, chain_log=10, hash_log=10, search_log=1, min_match=4, target_length=32,
+            window_log=log, chain_log=log, hash_log=log, search_log=3, min_match=4, target_length=32,
             strategy=zstandard.STRATEGY_GREEDY, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
             write_content_size=0, write_checksum=0, write_dict_id=0,
         )
         dictionary.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
 
-    def savings(self, text: bytes) -> np.ndarray:
+    def _code(self, word: str) -> bytes:
+        """The code of the string in the dictionaries that a word begins with, else its own."""
+        word = _SIGNS.sub("", word) + " "
+        beginnings = (word[:n] for n in range(SHORTEST, min(LONGEST + 1, len(word))))
+        return coded(next((b for b in beginnings if b in self._strings), word))
+
+    def savings(self, text: str) -> np.ndarray:
         """For each window of a text, the bytes that the toxic dictionary saves over the other."""
         known, size = self._known, self.window_words
         if len(known) > _WORDS_KEPT:
@@ -57,16 +70,16 @@ class CompressionDistance:
         words = text.split()
         for word in set(words):
             if word not in known:
-                known[word] = coded(word + b" ")
+                known[word] = self._code(word)
         found = []
         for at in range(0, len(words), size):
-            window = _CARRIER + b"".join([known[w] for w in words[at : at + size]])
+            window = _CARRIER + b"".join([known[w] for w in words[at : at + size]]) + _END
             found.append(len(self._ordinary(window)) - len(self._toxic(window)))
         return np.array(found, np.int64)
 
     def summary(self, text: str | None) -> list[float]:
         """The largest saving, the logarithm of all clear savings and that of the length."""
-        saved = self.savings((text or "").lower().encode())
+        saved = self.savings((text or "").lower())
         if not len(saved):
             return [0.0, 0.0, 0.0]
         return [float(max(saved.max(), 0)), float(np.log1p(saved[saved >= 3].sum())), float(np.log1p(len(saved)))]

@@ -1,7 +1,7 @@
 """Toxicity of documents by compression distance.
 
-Two zstandard dictionaries are built, one of what toxic texts have and ordinary ones have not,
-one of ordinary text. Short windows of a document are compressed with both. What the toxic
+Two zstandard dictionaries are built of selected words and beginnings of words: one of common
+ones, and one that also has those which toxic texts have and ordinary ones have not. Short windows of a document are compressed with both. What the toxic
 dictionary saves is turned into a probability by a calibrated threshold.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.common import ASCII_SPACE
-from reviewlens.llm.compression_distance import CompressionDistance
+from reviewlens.llm.compression_distance import LEADING_SIGNS, LONGEST, SHORTEST, CompressionDistance
 from reviewlens.llm.labelled import fit_logistic, held_out, training_rows
 from reviewlens.session import materialize
 from reviewlens.sources.tables import load_table
@@ -24,9 +24,7 @@ from reviewlens.sources.tables import load_table
 TOXIC_FROM = 0.3
 TRAINING_ROWS = 12_000
 DICTIONARY_SHARE = 0.7  # of the training rows; the others calibrate the threshold
-TOXIC_STRINGS = 50  # at most; more than are telling would match ordinary words by chance
 ORDINARY_STRINGS = 10
-EVIDENCE_SHARE = 0.1  # a string of the toxic dictionary has this share of the best one's evidence
 LEAST_DOCUMENTS = 5  # documents of one class that a string must occur in
 LEAST_EVIDENCE = 30.0  # their number times the logarithm of the ratio; chance gives less
 LEAST_RATIO = 10.0  # how much more often it must occur in toxic documents
@@ -39,26 +37,25 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
 
-def _beginnings(strings: list[str], most: int) -> tuple[str, ...]:
-    """The first strings of which none begins another."""
-    kept: list[str] = []
-    for s in strings:
-        if len(kept) < most and not any(s.startswith(k) or k.startswith(s) for k in kept):
-            kept.append(s)
-    return tuple(kept)
+def _shortest(strings: list[str]) -> list[str]:
+    """The strings that begin with no other one. They meet all words that any of them meets."""
+    known = set(strings)
+    return [s for s in strings if not any(s[:n] in known for n in range(SHORTEST, len(s)))]
 
 
 def build_dictionaries(rows: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
     """The strings of the toxic and the ordinary dictionary, from ``rows(text, label)``.
 
-    Strings are whole words and their first 4 to 8 characters. They are counted once for each
-    document, and ranked by the evidence that they give for their class.
+    Strings are whole words and their first 4 to 8 characters, without signs before them. They
+    are counted once for each document. Every string with enough evidence is taken, however
+    strong others are, so that frequent insults do not push out those of rarer languages.
     """
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     toxic, ordinary = totals.get(1.0, 0), totals.get(0.0, 0)
     words = rows.select("label", F.monotonically_increasing_id().alias("doc"), F.split(F.lower("text"), ASCII_SPACE).alias("w"))
-    words = words.select("doc", "label", F.explode(F.array_distinct("w")).alias("w")).where("w <> ''")
-    strings = [F.concat("w", F.lit(" "))] + [F.when(F.length("w") > n, F.substring("w", 1, n)) for n in (4, 5, 6, 7, 8)]
+    plain = F.transform("w", lambda w: F.regexp_replace(w, LEADING_SIGNS, ""))
+    words = words.select("doc", "label", F.explode(F.array_distinct(plain)).alias("w")).where("w <> ''")
+    strings = [F.concat("w", F.lit(" "))] + [F.when(F.length("w") > n, F.substring("w", 1, n)) for n in range(SHORTEST, LONGEST + 1)]
     counts = (
         words.select("doc", "label", F.explode(F.array(*strings)).alias("s")).where("s is not null")
         .groupBy("doc", "label", "s").count()
@@ -68,11 +65,9 @@ def build_dictionaries(rows: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...
     counts = materialize(counts.withColumn("ratio", ratio).where(F.greatest("in_toxic", "in_ordinary") >= LEAST_DOCUMENTS), "toxic-strings")
     evidence = F.col("in_toxic") * F.log("ratio")
     telling = counts.where((F.col("ratio") >= LEAST_RATIO) & (evidence >= LEAST_EVIDENCE))
-    telling = telling.orderBy(F.desc(evidence), F.desc(F.length("s")), "s").limit(10 * TOXIC_STRINGS)
     common = counts.where("ratio < 2").orderBy(F.desc(F.col("in_ordinary") * F.length("s")), "s").limit(10 * ORDINARY_STRINGS)
-    found = telling.select("s", evidence.alias("evidence")).collect()
-    found = [r["s"] for r in found if r["evidence"] >= EVIDENCE_SHARE * found[0]["evidence"]]
-    return _beginnings(found, TOXIC_STRINGS), _beginnings([r["s"] for r in common.collect()], ORDINARY_STRINGS)
+    found = telling.orderBy("s").select("s").collect()  # few: each is in several of the training rows
+    return tuple(_shortest([r["s"] for r in found])), tuple(_shortest([r["s"] for r in common.collect()])[:ORDINARY_STRINGS])
 
 
 def _summaries(toxic: tuple[str, ...], ordinary: tuple[str, ...]):

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from reviewlens.llm import quality_rules, rule_ensemble, toxicity
+from reviewlens.llm.compression_distance import CompressionDistance
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,19 @@ def test_toxicity(spark, sf01):
     assert ordinary > 0.95 and toxic > 0.65
 
 
+def test_toxic_words_of_a_rare_language_are_kept(spark):
+    # Invented words; "grolk" and 60 others stand for frequent insults, "zumpf" for one of a rare language.
+    often = ["grolk", *(f"{a}{b}rk" for a in "bcdfghjklm" for b in ("aa", "ee", "ii", "oo", "uu", "yy"))]
+    toxic = [" ".join(["plain words", *often]) for _ in range(400)] + ['plain words "zumpf'] * 15
+    rows = [(t, 1.0) for t in toxic] + [("plain words here", 0.0)] * 4000
+    found, ordinary = toxicity.build_dictionaries(spark.createDataFrame(rows, "text string, label double"))
+    assert all(any(f"{w} ".startswith(s) for s in found) for w in [*often, "zumpf"])
+    distance = CompressionDistance(found, ordinary)
+    for text in ("plain words zumpf here", 'plain words "zumpf here', "plain (grolk words", "#grolk"):
+        assert distance.savings(text).max() >= 3
+    assert distance.savings("plain words here zum gro").max() < 3
+
+
 def test_quality_rules(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = quality_rules.document_verdicts(spark, sf001).join(labels, "doc_id").where("not base_failed").collect()

@@ -19,11 +19,13 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _ASSIGN_HINTS = ("password", "passwd", "secret", "token", "key")
 
 # A name, quoted or not, and an assignment sign of some programming or configuration language.
+# Variables may begin with $ and a scope, as in $env:NAME.
 _TARGET = re.compile(
-    r"""(?<![\w.\-$])(?:(["'])([A-Za-z_][\w.\-]*+)\1|([A-Za-z_][\w.\-]*+))\]?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
+    r"""(?<![\w.\-$])(?:(["'])([A-Za-z_][\w.\-]*+)\1|(?:\$(?:[A-Za-z]\w*+:(?=[A-Za-z_]))?)?([A-Za-z_][\w.\-]*+))"""
+    r"""\]?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
 )
 # What may stand between the sign and the value: further targets and type annotations.
-_CHAIN = re.compile(r"(?:[A-Za-z_][\w.\[\]]*+[ \t]*+=(?!=)[ \t]*+)*+")
+_CHAIN = re.compile(r"(?:\$?[A-Za-z_][\w.\[\]]*+[ \t]*+=(?!=)[ \t]*+)*+")
 _QUOTED = re.compile(r""""(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)*+'|`[^`\n]*+`""")
 _JOINED = re.compile(r"[ \t]*+(?:\+|\.\.?)?[ \t]*+(?=[\"'`])")
 _BARE = re.compile(r"[^\s\"'`,;(){}\[\]<>]++")
@@ -82,8 +84,9 @@ def _assignments(text: str) -> list[tuple[str, list[tuple[int, int]], str]]:
             quoted = _QUOTED.match(text, joined.end()) if joined else None
         reference = ""
         if not parts and (bare := _BARE.match(text, at)):
-            reference = bare[0]
-            if any(c.isdigit() for c in reference):
+            reference = bare[0].removeprefix("$")
+            variable = text[target.start()] == text[at] == "$"  # where names have a $, so has every variable
+            if not variable and any(c.isdigit() for c in reference):
                 parts = [bare.span()]
         found.append((target[2] or target[3], parts, reference))
     return found

@@ -20,6 +20,11 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, dtype=np.uint64)
     powers[:1] = 1
@@ -30,10 +35,19 @@ class SequenceHashes:
     """Hashes of any word sequences of one text, from one running sum."""
 
     def __init__(self, words: list[bytes]):
-        hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
-        sums = np.cumsum(hashes * _powers(BASE, len(words)), dtype=np.uint64)
+        self._add_up(word_hashes(words))
+
+    @classmethod
+    def of_hashes(cls, hashes: np.ndarray) -> SequenceHashes:
+        """The same for words that are hashed already."""
+        made = cls.__new__(cls)
+        made._add_up(hashes)
+        return made
+
+    def _add_up(self, hashes: np.ndarray) -> None:
+        sums = np.cumsum(hashes * _powers(BASE, len(hashes)), dtype=np.uint64)
         self.sums = np.concatenate([np.zeros(1, dtype=np.uint64), sums])
-        self.shift = _powers(INVERSE, len(words))
+        self.shift = _powers(INVERSE, len(hashes))
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         x = (self.sums[end] - self.sums[start]) * self.shift[start]

@@ -3,8 +3,8 @@
 Two relations between sets save work. Sets are filed in index lists by the position and content of
 blocks (see :mod:`reviewlens.llm.shingle_lists`), so that whole blocks of unlike sets are skipped.
 And the answers for one set serve the sets like it: every member of a list is compared with one
-leader. Members that are linked with it are linked through it with each other. How far the leader
-is from all others bounds how close a member can be to them, and most need no look of their own.
+leader only. The changes from the leader to each member are few, and they tell how much any two
+members differ, so the other links in a list are derived from them.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from reviewlens.sources.tables import load_table
 
 SHINGLE_WORDS = 3
 PERCENT = 90
-CROWD = 100  # sets in one list from which on they are compared with leaders before they are paired
-LEADERS = 5  # rounds of leaders; what is then still open is paired, whatever its size
 TEXTS_AT_ONCE = 1000
 
 
@@ -65,68 +63,97 @@ def _close(difference: Column, sizes: Column, percent: int) -> Column:
     return difference * (100 + percent) <= sizes * (100 - percent)
 
 
-def _compared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """``pairs(a, b)`` with ``difference``, the number of members that only one of the sets has, and
-    ``sizes``, the sum of both sizes."""
+def _together(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """``pairs(a, b, ...)`` with the shingles of both sets."""
     left = contents.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = contents.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    both = pairs.join(right, "b").join(left, "a")
-    sizes = F.size("left") + F.size("right")
-    return both.select("a", "b", (sizes - 2 * F.size(F.array_intersect("left", "right"))).alias("difference"), sizes.alias("sizes"))
+    return pairs.join(right, "b").join(left, "a")
 
 
-def _links(compared: DataFrame, percent: int) -> DataFrame:
-    return compared.where(_close(F.col("difference"), F.col("sizes"), percent)).select("a", "b")
+def _direct_links(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    sizes = F.size("left") + F.size("right")
+    difference = sizes - 2 * F.size(F.array_intersect("left", "right"))
+    return _together(pairs, contents).where(_close(difference, sizes, percent)).select("a", "b")
 
 
 def _open_lists(filed: DataFrame, roots: DataFrame) -> DataFrame:
-    """The lists of ``filed(list, node, size)`` whose members are not all connected yet, with the
-    ``root`` of each member and the list's size ``n``."""
+    """``(leader, node)`` for the lists of ``filed(list, node)`` whose members are not all connected
+    yet: each member with the smallest one."""
     rooted = filed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = rooted.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    return rooted.join(several.where("low < high").select("list", "n"), "list")
-
-
-def _led(lists: DataFrame, contents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Compares the members of each list with its leader. Returns the links, and the members that
-    may have others: not the leader, and of those linked with it only the ones that are far
-    enough from it to reach a member that is not."""
-    leaders = lists.groupBy("list").agg(F.min("node").alias("leader"))
-    led = materialize(lists.select("list", "node", "size").join(leaders, "list").where("node <> leader"), "jaccard-led")
-    compared = materialize(_compared(led.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), contents), "jaccard-answers")
-    known = led.join(compared.withColumnsRenamed({"a": "leader", "b": "node"}), ["leader", "node"])
-    linked = _close(F.col("difference"), F.col("sizes"), percent)
-    # |Y - Z| >= |X - Z| - |X - Y|: with the sizes on either side, what a member has to reach.
-    far, own = F.col("difference") * (100 + percent), F.col("size") * (100 - percent)
-    nearest = known.where(~linked).groupBy("list").agg(F.min(far - own).alias("nearest"))
-    rest = known.join(nearest, "list").where(~linked | (far + own >= F.col("nearest")))
-    return _links(compared, percent), rest.select("list", "node", "size")
-
-
-def linked_sets(filed: DataFrame, contents: DataFrame, percent: int = PERCENT, crowd: int = CROWD) -> DataFrame:
+    several = rooted.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("node").alias("leader"))
+    led = rooted.join(several.where("low < high").select("list", "leader"), "list")
+    return led.where("node <> leader").select("leader", "node").distinct()
+
+
+def _answers(led: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """For ``led(leader, node)`` the ``changes`` from one set to the other: all members that only one
+    of them has. ``apart`` is their number, ``size`` that of the node's set, and ``linked`` says
+    whether the two are linked."""
+    both = _together(led.select(F.col("leader").alias("a"), F.col("node").alias("b")), contents)
+    changes = F.concat(F.array_except("left", "right"), F.array_except("right", "left"))
+    known = both.select(
+        F.col("a").alias("leader"), F.col("b").alias("node"), changes.alias("changes"),
+        F.size("right").alias("size"), (F.size("left") + F.size("right")).alias("sizes"),
+    ).withColumn("apart", F.size("changes"))
+    return known.withColumn("linked", _close(F.col("apart"), F.col("sizes"), percent))
+
+
+def _derived_links(answers: DataFrame, percent: int) -> DataFrame:
+    """Links between sets with the same leader, from their ``answers`` alone.
+
+    Two sets differ in the changes that only one of them has from the leader. If one isn't linked
+    with the leader, they are linked only if they share changes, ``shared`` at least. So the
+    rarest changes of each set, all but ``shared - 1``, have one in common.
+    """
+    unlike, total = 100 - percent, 100 + percent
+    # |Y - Z| >= |X - Z| - |X - Y|: members that are linked with the leader and too close to it to
+    # reach one that isn't have no other links to find.
+    reach, need = F.col("apart") * total + F.col("size") * unlike, F.col("apart") * total - F.col("size") * unlike
+    nearest = answers.where(~F.col("linked")).groupBy("leader").agg(F.min(need).alias("nearest"))
+    rest = answers.join(nearest, "leader").where(~F.col("linked") | (reach >= F.col("nearest")))
+    apart = F.when(F.col("linked"), F.floor(F.col("apart") * percent / total) + 1).otherwise(
+        F.greatest(F.ceil((F.col("apart") * total - F.col("sizes") * unlike) / 200), F.lit(1))
+    )
+    rest = materialize(rest.select("leader", "node", "changes", "size", "apart", "linked", apart.alias("shared")), "jaccard-answers")
+
+    each = rest.select("leader", "node", F.explode("changes").alias("change"))
+    common = each.groupBy("leader", "change").agg(F.count("*").alias("times")).where("times > 1")
+    # Changes that no other set has come first; they need no list.
+    ordered = each.join(common, ["leader", "change"]).groupBy("leader", "node").agg(
+        F.array_sort(F.collect_list(F.struct("times", "change"))).alias("ordered")
+    )
+    ranked = rest.drop("changes").join(ordered, ["leader", "node"])
+    alone = F.col("apart") - F.size("ordered")
+    rare = F.slice("ordered", F.lit(1), F.greatest(F.col("apart") - F.col("shared") + 1 - alone, F.lit(0)).cast("int"))
+    lists = ranked.select("leader", "node", "size", "apart", "linked", alone.alias("alone"), F.posexplode(rare).alias("place", "c"))
+    lists = lists.select("leader", "node", "size", "apart", "linked", "c.change", (F.col("apart") - F.col("alone") - F.col("place")).alias("left"))
+    other = lists.select("leader", "change", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "apart", "linked", "left")])
+    # By the place of the change in both lists: what can still be shared, against what has to be.
+    most = F.least("left", "left_b")
+    enough = (F.col("apart") + F.col("apart_b") - 2 * most) * total <= (F.col("size") + F.col("size_b")) * unlike
+    met = lists.join(other, ["leader", "change"]).where((F.col("node") < F.col("node_b")) & ~(F.col("linked") & F.col("linked_b")) & enough)
+    pairs = met.select("leader", "node", "node_b").distinct()
+    of_b = rest.select("leader", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "apart", "changes")])
+    compared = pairs.join(rest, ["leader", "node"]).join(of_b, ["leader", "node_b"])
+    difference = F.col("apart") + F.col("apart_b") - 2 * F.size(F.array_intersect("changes", "changes_b"))
+    close = _close(difference, F.col("size") + F.col("size_b"), percent)
+    return compared.where(close).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+
+
+def linked_sets(filed: DataFrame, contents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``(node, root)`` for all sets that have a link: the smallest node that each can reach.
 
-    ``filed(list, node, size)`` has the members of all lists with several sets.
+    ``filed(list, node)`` has the members of all lists with several sets, ``contents(node,
+    shingles)`` what they hold.
     """
     # First each set is compared with one other only, the smallest that leads one of its lists.
     leaders = filed.groupBy("list").agg(F.min("node").alias("leader"))
     first = filed.join(leaders, "list").groupBy(F.col("node").alias("b")).agg(F.min("leader").alias("a")).where("a <> b")
-    links = materialize(_links(_compared(first.select("a", "b"), contents), percent), "jaccard-links")
+    links = materialize(_direct_links(first.select("a", "b"), contents, percent), "jaccard-links")
     roots = connected_components(links)
-    left = materialize(_open_lists(filed, roots), "jaccard-lists")
-    for _ in range(LEADERS):
-        crowded = left.where(F.col("n") > crowd)
-        if crowded.isEmpty():
-            break
-        more, rest = _led(crowded, contents, percent)
-        links = materialize(links.union(more), "jaccard-links")
-        roots = connected_components(links)
-        still = left.where(F.col("n") <= crowd).select("list", "node", "size").union(rest)
-        left = materialize(_open_lists(still, roots), "jaccard-lists")
-    other = left.select("list", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
-    sizes_fit = 100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")
-    pairs = left.join(other, "list").where((F.col("node") < F.col("b")) & (F.col("root") != F.col("root_b")) & sizes_fit)
-    more = materialize(_links(_compared(pairs.select(F.col("node").alias("a"), "b").distinct(), contents), percent), "jaccard-links")
+    answers = materialize(_answers(_open_lists(filed, roots), contents, percent), "jaccard-answers")
+    led = answers.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    more = materialize(led.union(_derived_links(answers, percent)), "jaccard-links")
     return roots if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -136,7 +163,6 @@ def similar_documents(
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     percent: int = PERCENT,
-    crowd: int = CROWD,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` (distinct ones) and ``component_id``, the
     smallest id that it reaches over links.
@@ -152,7 +178,7 @@ def similar_documents(
     """
     texts = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     sets = materialize(_filed(texts, shingle_words, percent), "jaccard-sets")
-    lists = sets.where("node is not null").select("node", "size", F.explode("lists").alias("list"))
+    lists = sets.where("node is not null").select("node", F.explode("lists").alias("list"))
     shared = lists.groupBy("list").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     filed = materialize(lists.join(shared.select("list"), "list").distinct(), "jaccard-shared")
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"))
@@ -160,7 +186,7 @@ def similar_documents(
     wanted = nodes.join(filed.select("node").distinct(), "node").select("text_key", "node")
     contents = materialize(_contents(texts, wanted, shingle_words), "jaccard-contents")
 
-    roots = linked_sets(filed, contents, percent, crowd)
+    roots = linked_sets(filed, contents, percent)
     rooted = nodes.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = rooted.join(named, "root").select("node", "component_id")

@@ -53,16 +53,22 @@ def docs():
             if copy % 5 == 4:
                 own = own[: rng.randint(size * 8 // 10, size)] + common
             rows.append(" ".join(own))
+    base = rng.choices(words, k=150)
+    for _ in range(150):  # copies that are closer to their source than to each other
+        own = list(base)
+        for _ in range(rng.randint(1, 5)):
+            own[rng.randrange(len(own))] = rng.choice(words)
+        rows.append(" ".join(own))
     rng.shuffle(rows)
     rows = [(i * 7 % 1001, t) for i, t in enumerate(rows)]
     extra = [(2000, rows[0][1].upper()), (5000, None), (5001, ""), (5002, " \n"), (None, rows[9][1]), (None, None), (5003, "É x y"), (5004, "é x y")]
     return [*rows, *extra, rows[3], rows[3]]
 
 
-@pytest.mark.parametrize("percent, crowd", [(90, 100), (90, 2), (70, 3)])
-def test_components(spark, docs, percent, crowd):
+@pytest.mark.parametrize("percent", [90, 70])
+def test_components(spark, docs, percent):
     df = spark.createDataFrame([(i, t, 1, "x") for i, t in docs], "doc_id long, text string, size int, node string")
-    found = Counter(map(tuple, similar_documents(df, percent=percent, crowd=crowd).collect()))
+    found = Counter(map(tuple, similar_documents(df, percent=percent).collect()))
     assert found == components(docs, percent)
 
 

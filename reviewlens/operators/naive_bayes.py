@@ -247,42 +247,39 @@ class NaiveBayesModel:
         return Scorer(self.preset, self.classes, self.by, log_table, log_priors, self.floor)
 
 
-def train(
+def count_words(
     docs: DataFrame,
     preset: Preset,
     classes: Sequence[int],
     by: Sequence[str] = (),
     label_col: str = "label",
     words_col: str = "words",
-    floor: float = FLOOR,
-    materialized: bool = True,
-) -> NaiveBayesModel:
-    """Train on documents with an integer label and a word list (one row per document).
-
-    Only rows whose label is one of ``classes`` are used. With ``by``, one independent model
-    is trained per group of those columns (a NULL value is a group of its own).
+) -> DataFrame:
+    """``(by..., word, n_<i>...)``: the occurrences of each word per class. The row whose word is
+    NULL has the number of documents per class instead.
 
-    The per-word counts are written once to the shared folder (:func:`materialize`), so the
-    statistics pass and every later scoring pass read them instead of re-tokenizing the corpus.
+    All that a model consists of follows from these counts, and they add up: the counts of two
+    sets of documents, summed by word, are those of both together.
     """
-    classes = tuple(int(c) for c in classes)
-    by = tuple(by)
     label = F.col(label_col)
     kept = docs.where(label.isin(list(classes))).select(*by, label.cast("int").alias("_label"), F.col(words_col).alias("_words"))
     if not preset.keep_wordless:
         kept = kept.where(F.size("_words") > 0)
-
-    # One aggregation keyed by (group, word) counts the word occurrences per class and,
-    # through one NULL-word marker row per document, the documents per class. Map-side
-    # partial aggregation collapses the marker rows (and any hot word) before the shuffle.
+    # One NULL-word marker per document counts the documents. Map-side partial aggregation
+    # collapses the markers (and any hot word) before the shuffle.
     marker = F.array(F.lit(None).cast("string"))
-    counted = (
+    return (
         kept.select(*by, "_label", F.explode(F.concat("_words", marker)).alias("word"))
         .groupBy(*by, "word")
         .agg(*[F.count_if(F.col("_label") == c).alias(_n(i)) for i, c in enumerate(classes)])
     )
-    if materialized:
-        counted = materialize(counted, "word-class-counts")
+
+
+def model_from_counts(
+    counted: DataFrame, preset: Preset, classes: Sequence[int], by: Sequence[str] = (), floor: float = FLOOR, materialized: bool = True
+) -> NaiveBayesModel:
+    """The model for the counts of :func:`count_words`."""
+    classes, by = tuple(int(c) for c in classes), tuple(by)
     word = F.col("word")
     stats = counted.groupBy(*by).agg(
         *[F.coalesce(F.sum(F.when(word.isNull(), F.col(_n(i)))), F.lit(0)).cast("long").alias(_docs(i)) for i in range(len(classes))],
@@ -292,15 +289,38 @@ def train(
     if by:
         if materialized:
             stats = materialize(stats, "class-stats")
-    else:
-        # A single model's statistics are one row (a global aggregate always yields one); it
-        # is kept on the driver and also as a one-row frame for the model tables.
-        row = stats.first()
-        stats = docs.sparkSession.createDataFrame([tuple(row)], stats.schema).coalesce(1)
-        model = NaiveBayesModel(preset, classes, by, counted.where(word.isNotNull()), stats, floor)
-        model._single_stats = row.asDict()
-        return model
-    return NaiveBayesModel(preset, classes, by, counted.where(word.isNotNull()), stats, floor)
+        return NaiveBayesModel(preset, classes, by, counted.where(word.isNotNull()), stats, floor)
+    # A single model's statistics are one row (a global aggregate always yields one); it is kept
+    # on the driver and also as a one-row frame for the model tables.
+    row = stats.first()
+    stats = counted.sparkSession.createDataFrame([tuple(row)], stats.schema).coalesce(1)
+    model = NaiveBayesModel(preset, classes, by, counted.where(word.isNotNull()), stats, floor)
+    model._single_stats = row.asDict()
+    return model
+
+
+def train(
+    docs: DataFrame,
+    preset: Preset,
+    classes: Sequence[int],
+    by: Sequence[str] = (),
+    label_col: str = "label",
+    words_col: str = "words",
+    floor: float = FLOOR,
+    materialized: bool = True,
+) -> NaiveBayesModel:
+    """Train on documents with an integer label and a word list (one row per document).
+
+    Only rows whose label is one of ``classes`` are used. With ``by``, one independent model
+    is trained per group of those columns (a NULL value is a group of its own).
+
+    The per-word counts are written once to the shared folder (:func:`materialize`), so the
+    statistics pass and every later scoring pass read them instead of re-tokenizing the corpus.
+    """
+    counted = count_words(docs, preset, classes, by, label_col, words_col)
+    if materialized:
+        counted = materialize(counted, "word-class-counts")
+    return model_from_counts(counted, preset, classes, by, floor, materialized)
 
 
 # ---------------------------------------------------------------------------------------
@@ -308,6 +328,18 @@ def train(
 # ---------------------------------------------------------------------------------------
 
 
+def decide(scores: Sequence[Column], terms: Column, classes: Sequence[int], ties_to_lower: bool) -> Column:
+    """The class with the highest score, each the sum of ``terms`` logarithms.
+
+    Equal products of different factors can have logarithms whose sums differ in the last
+    digits, so scores count as tied within the rounding error of their terms.
+    """
+    best = F.greatest(*scores) if len(scores) > 1 else scores[0]
+    slack = (terms + 1) * F.lit(1e-14)
+    order = range(len(classes)) if ties_to_lower else reversed(range(len(classes)))
+    return F.coalesce(*[F.when(best - scores[i] <= slack, F.lit(classes[i])) for i in order])
+
+
 @dataclass
 class Scorer:
     """A model in scoring form.
@@ -341,11 +373,14 @@ class Scorer:
         keep: Sequence[str] = (),
         label_col: str = "label",
         words_col: str = "words",
+        key: Sequence[str] = (),
     ) -> DataFrame:
         """Score documents: one row per scored document with ``actual`` (its label),
         the columns in ``keep``, and ``score_<i>`` (a fixed-point decimal) per class.
 
-        Every input row is its own document (repeated rows each get a row). Under preset A
+        ``key`` names columns that tell the documents apart. Without it every input row is its
+        own document (repeated rows each get a row) under a generated number; that is only safe
+        for rows that come in the same order if a task runs again, as those of a file scan do. Under preset A
         wordless documents get no row, and no row is produced unless all classes were
         trained; under preset B wordless documents score their log priors. Documents of a
         group the model has no training row for get no row.
@@ -358,9 +393,8 @@ class Scorer:
             words = F.array_distinct(words)
         explode = F.explode_outer if self.preset.keep_wordless else F.explode
         carried = [*by, *keep, "actual"]
-        ided = docs.select(
-            *by, *keep, F.col(label_col).cast("int").alias("actual"), words.alias("_words")
-        ).withColumn("_doc", F.monotonically_increasing_id())
+        doc = F.struct(*key) if key else F.monotonically_increasing_id()
+        ided = docs.select(*by, *keep, F.col(label_col).cast("int").alias("actual"), words.alias("_words"), doc.alias("_doc"))
         tokens = ided.select("_doc", *carried, explode("_words").alias("word"))
         matched = tokens.join(self.log_table, on=[*by, "word"], how="left") if not by else _join_words(
             tokens, self.log_table, by
@@ -388,16 +422,9 @@ class Scorer:
         return scored.drop("_doc")
 
     def predicted(self) -> Column:
-        """The predicted class of a scored row: highest score, exact ties by the preset.
-
-        Equal products of different factors can have logarithms whose sums differ in the last
-        digits, so scores count as tied within the rounding error of their terms.
-        """
-        k = len(self.classes)
-        best = F.greatest(*[F.col(_score(i)) for i in range(k)]) if k > 1 else F.col(_score(0))
-        slack = (F.col(TERMS) + 1) * F.lit(1e-14)
-        order = range(k) if self.preset.ties_to_lower else reversed(range(k))
-        return F.coalesce(*[F.when(best - F.col(_score(i)) <= slack, F.lit(self.classes[i])) for i in order])
+        """The predicted class of a scored row: highest score, exact ties by the preset."""
+        scores = [F.col(_score(i)) for i in range(len(self.classes))]
+        return decide(scores, F.col(TERMS), self.classes, self.preset.ties_to_lower)
 
     def predict(self, docs: DataFrame, keep: Sequence[str] = (), **kw) -> DataFrame:
         """``(by..., keep..., actual_score, predicted_score)`` per scored document."""
@@ -461,10 +488,12 @@ def fit_predict(
     words_col: str = "words",
     train_mode: str = "train",
     test_mode: str = "test",
+    key: Sequence[str] = (),
 ) -> DataFrame:
     """Train on the ``train`` rows of a tagged table and predict its ``test`` rows (rows of
-    any other mode are ignored): ``(by..., keep..., actual_score, predicted_score)``."""
+    any other mode are ignored): ``(by..., keep..., actual_score, predicted_score)``. For
+    ``key`` see :meth:`Scorer.score`."""
     mode = F.col(mode_col)
     model = train(tagged.where(mode == train_mode), preset, classes, by, label_col, words_col)
     test = tagged.where((mode == test_mode) & F.col(label_col).isin(list(classes)))
-    return model.scorer().predict(test, keep, label_col=label_col, words_col=words_col)
+    return model.scorer().predict(test, keep, label_col=label_col, words_col=words_col, key=key)

@@ -284,10 +284,10 @@ def tagged_docs(tagged: DataFrame, stop: Sequence[str]) -> DataFrame:
 
 
 def fit_predict_tagged(spark: SparkSession, tagged: DataFrame, stop: Sequence[str], classes=BINARY_CLASSES,
-                       by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+                       by: Sequence[str] = (), keep: Sequence[str] = (), key: Sequence[str] = ()) -> DataFrame:
     """Preset B in one call over a tagged table: train on its ``train`` rows, predict its
-    ``test`` rows."""
-    return nb.fit_predict(tagged_docs(tagged, stop), nb.PRESET_B, classes, by=by, keep=keep)
+    ``test`` rows, told apart by ``key`` if there is one."""
+    return nb.fit_predict(tagged_docs(tagged, stop), nb.PRESET_B, classes, by=by, keep=keep, key=key)
 
 
 def _tagged_reviews(spark: SparkSession, data_dir: str, job: str, classes=BINARY_CLASSES) -> DataFrame:
@@ -353,7 +353,7 @@ def nb_preset_disagreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
         stop = stopwords(spark, data_dir, preset)
         scorer = train_reviews(spark, data_dir, preset).scorer()
         docs = test.select("doc_key", "review_id", "label", tokenize(F.col("text"), stop).alias("words"))
-        preds[preset] = scorer.predict(docs, ["doc_key", "review_id"])
+        preds[preset] = scorer.predict(docs, ["doc_key", "review_id"], key=["doc_key"])
     a = preds["A"].select("doc_key", "review_id", "actual_score", F.col("predicted_score").alias("predicted_a"))
     b = preds["B"].select("doc_key", F.col("predicted_score").alias("predicted_b"))
     return a.join(b, "doc_key").where(F.col("predicted_a") != F.col("predicted_b")).select(
@@ -361,60 +361,16 @@ def nb_preset_disagreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------------------------------
-# Independent SQL (DuckDB dialect) for the classifier queries, over the tables registered as
-# views under their own names. It follows the relational formulation directly (views of
-# tokens, counts and log sums in doubles); tests compare the Spark jobs with it.
-# ---------------------------------------------------------------------------------------
-
-def _model_sql(preset: str, classes: str = "0, 4") -> str:
-    """Training CTEs: ``counts(label, word, n)``, ``totals(label, total)``, ``vocab(v)``,
-    ``priors(label, prior)``, ``lik(label, word, p)`` after :func:`review_tokens_sql`."""
-    prior_docs = (
-        "SELECT DISTINCT doc, label FROM tokens" if preset == "A" else "SELECT doc, label FROM docs"
-    )
-    return review_tokens_sql("train", preset, classes) + f"""
-, counts AS (SELECT label, word, count(*) AS n FROM tokens GROUP BY label, word)
-, totals AS (SELECT label, sum(n) AS total FROM counts GROUP BY label)
-, vocab AS (SELECT count(DISTINCT word) AS v FROM counts)
-, prior_docs AS ({prior_docs})
-, priors AS (SELECT label, count(*) / (SELECT count(*) FROM prior_docs) AS prior FROM prior_docs GROUP BY label)
-, lik AS (
-  SELECT c.label, c.word, (c.n + 1)::DOUBLE / (t.total + v.v)::DOUBLE AS p
-  FROM counts c JOIN totals t ON c.label = t.label, vocab v
-)"""
-
-
-def _test_sql(preset: str, classes: str = "0, 4") -> str:
-    """Held-out CTEs ``tdocs`` and ``ttokens`` (same shape as the training CTEs)."""
-    return review_tokens_sql("test", preset, classes, prefix="t", first=False)
-
-
-NB_A_PRIORS_SQL = _model_sql("A") + "\nSELECT label AS score, prior AS prob_of_score FROM priors"
-NB_A_CLASS_TOTALS_SQL = _model_sql("A") + "\nSELECT label AS score, total AS total_word_count FROM totals"
-NB_VOCABULARY_SIZE_SQL = _model_sql("A") + "\nSELECT v FROM vocab"
-NB_A_LIKELIHOODS_SQL = _model_sql("A") + "\nSELECT label AS score, word, p AS p_word_given_score FROM lik"
-NB_B_PRIORS_SQL = _model_sql("B") + "\nSELECT label AS score, prior AS prob_of_score FROM priors"
-NB_B_CLASS_TOTALS_SQL = _model_sql("B") + "\nSELECT label AS score, total AS total_word_count FROM totals"
-NB_B_VOCABULARY_SIZE_SQL = _model_sql("B") + "\nSELECT v FROM vocab"
-NB_B_LIKELIHOODS_SQL = _model_sql("B") + "\nSELECT label AS score, word, p AS p_word_given_score FROM lik"
-NB_WORD_CLASS_COUNTS_SQL = review_tokens_sql("train", "A") + """
-SELECT label AS score, word, count(*) AS n, count(DISTINCT doc) AS docs FROM tokens GROUP BY label, word
-"""
-
-TEST_UNSEEN_WORD_RATE_SQL = _model_sql("A") + _test_sql("A") + """
-, vocab_words AS (SELECT DISTINCT word FROM counts)
-SELECT t.label AS actual_score, count(*) AS tokens,
-       count(*) FILTER (WHERE v.word IS NULL) AS unseen_tokens,
-       (count(*) FILTER (WHERE v.word IS NULL))::DOUBLE / count(*) AS unseen_share
-FROM ttokens t LEFT JOIN vocab_words v ON t.word = v.word
-GROUP BY t.label
-"""
-
-
 def nb_b_accuracy_by_business_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset B held-out accuracy per reviewed business, from one global model trained on the
     training file (classes 0 and 4): ``(business_id, total_reviews, accuracy_percentage)``."""
     scorer = train_reviews(spark, data_dir, "B").scorer()
     preds = scorer.predict(review_docs(spark, data_dir, "test", "B", keep=("business_id",)), ["business_id"])
     return accuracy(preds, by=["business_id"])
+
+
+# Independent SQL (DuckDB dialect) over the tables registered as views under their own names;
+# tests compare the job with it.
+NB_WORD_CLASS_COUNTS_SQL = review_tokens_sql("train", "A") + """
+SELECT label AS score, word, count(*) AS n, count(DISTINCT doc) AS docs FROM tokens GROUP BY label, word
+"""

@@ -35,7 +35,7 @@ def predict_documents(spark: SparkSession, data_dir: str, label: str, preset: st
     """Train a preset on the training documents and predict the held-out ones."""
     docs = labelled_documents(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"), label)
     words = docs.withColumn("words", tokenize(F.col("text"), stopwords(spark, data_dir, preset)))
-    return nb.fit_predict(words, nb.PRESETS[preset], DOC_CLASSES, by=by)
+    return nb.fit_predict(words, nb.PRESETS[preset], DOC_CLASSES, by=by, key=["doc_id"])
 
 
 def doc_quality_nb_a_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +67,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the layout of job folders and stream state. Streams resume from the checkpoint
 # in their job folder; a change to a stream's state or output layout bumps this version so a
 # new run starts from a fresh checkpoint instead of an incompatible one.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def file_system(spark: SparkSession, path: str):
@@ -104,8 +105,26 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     This cuts the lineage like a reliable checkpoint, but computes the input only once (an
     eager checkpoint runs it twice: once to count, once to write), and the planner sees the
     table's real size, so later joins can be broadcast when, and only when, it is small.
-    Each call writes a new folder, so concurrent jobs never share one.
+    Each call writes a new folder, so concurrent jobs never share one. The folder goes when the
+    application ends, or before that with :func:`release`.
     """
     path = f"{shared_dir(df.sparkSession)}/reviewlens/materialized/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    fs, folder = file_system(df.sparkSession, path)
+    fs.deleteOnExit(folder)
+    read = df.sparkSession.read.parquet(path)
+    _written[id(read)] = (weakref.ref(read), path)
+    return read
+
+
+# The folders that :func:`materialize` has written in this run, by the frame that reads them.
+_written: dict[int, tuple[weakref.ref, str]] = {}
+
+
+def release(df: DataFrame | None) -> None:
+    """Delete the folder that :func:`materialize` wrote for exactly this frame, once nothing reads
+    it any more. Any other frame is left alone."""
+    frame, path = _written.pop(id(df), (lambda: None, ""))
+    if df is not None and frame() is df:
+        fs, folder = file_system(df.sparkSession, path)
+        fs.delete(folder, True)

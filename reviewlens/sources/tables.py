@@ -35,6 +35,9 @@ TAGGED_SCHEMA = T.StructType(
 )
 
 
+FOOTERS_AT_ONCE = 16
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -84,12 +87,28 @@ def check_schema(actual: T.StructType, declared: T.StructType) -> None:
 
 
 def load_typed(spark: SparkSession, path: str, schema: T.StructType = REVIEW_SCHEMA) -> DataFrame:
-    """Read a file with its declared schema, refusing a file whose columns or types differ.
+    """Read a table with its declared schema, refusing one whose columns or types differ in any of
+    its files.
 
-    The check reads only the Parquet footers, before any row is scanned.
+    The check reads only the Parquet footers, before any row is scanned: on the executors, for
+    several files at a time.
     """
     df = spark.read.parquet(path)
-    check_schema(df.schema, schema)
+    files = df.inputFiles()
+    if len(files) < 2:
+        check_schema(df.schema, schema)
+    else:
+        # The schema of a folder is that of one of its files. Others are read as if they had it too.
+        reader = spark.read.option("basePath", path)
+
+        def check(file: str) -> None:
+            try:
+                check_schema(reader.parquet(file).schema, schema)
+            except ValueError as error:
+                raise ValueError(f"{file}: {error}") from None
+
+        with ThreadPoolExecutor(max_workers=FOOTERS_AT_ONCE) as pool:
+            list(pool.map(check, files))
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 

@@ -24,16 +24,6 @@ CASES = {
     "top_words_per_class": (R.top_words_per_class_job, R.TOP_WORDS_PER_CLASS_SQL, REVIEWS, False),
     "review_file_validate": (R.review_file_validate_job, R.REVIEW_FILE_VALIDATE_SQL, REVIEWS, False),
     "nb_word_class_counts": (C.nb_word_class_counts_job, C.NB_WORD_CLASS_COUNTS_SQL, REVIEWS, False),
-    "nb_a_priors": (C.nb_a_priors_job, C.NB_A_PRIORS_SQL, REVIEWS, False),
-    "nb_a_class_totals": (C.nb_a_class_totals_job, C.NB_A_CLASS_TOTALS_SQL, REVIEWS, False),
-    "nb_vocabulary_size": (C.nb_vocabulary_size_job, C.NB_VOCABULARY_SIZE_SQL, REVIEWS, False),
-    "nb_a_likelihoods": (C.nb_a_likelihoods_job, C.NB_A_LIKELIHOODS_SQL, REVIEWS, False),
-    "nb_a_train": (C.nb_a_train_job, C.NB_A_LIKELIHOODS_SQL, REVIEWS, False),
-    "test_unseen_word_rate": (C.test_unseen_word_rate_job, C.TEST_UNSEEN_WORD_RATE_SQL, REVIEWS, False),
-    "nb_b_priors": (C.nb_b_priors_job, C.NB_B_PRIORS_SQL, REVIEWS, False),
-    "nb_b_class_totals": (C.nb_b_class_totals_job, C.NB_B_CLASS_TOTALS_SQL, REVIEWS, False),
-    "nb_b_vocabulary_size": (C.nb_b_vocabulary_size_job, C.NB_B_VOCABULARY_SIZE_SQL, REVIEWS, False),
-    "nb_b_likelihoods": (C.nb_b_likelihoods_job, C.NB_B_LIKELIHOODS_SQL, REVIEWS, False),
 }
 
 

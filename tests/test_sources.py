@@ -46,6 +46,16 @@ def test_typed_read_refuses_a_differing_file(spark, tmp_path):
         load_typed(spark, str(short), REVIEW_SCHEMA)
 
 
+def test_typed_read_checks_every_file_of_a_folder(spark, tmp_path):
+    path = str(tmp_path / "reviews.parquet")
+    columns = "review_id string, label bigint, text string, business_id string, user_id bigint, posted_at timestamp"
+    spark.createDataFrame([("r", 1, "t", "b", 1, None)] * 3, columns).repartition(3).write.parquet(path)
+    assert load_typed(spark, path).count() == 3
+    spark.createDataFrame([("r", 1, "b", 1, None)], columns.replace("text string, ", "")).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="part-.*'text' is missing"):
+        load_typed(spark, path)
+
+
 def test_typed_table_appends(spark, tmp_path):
     path = str(tmp_path / "tagged")
     create_table(spark, path, TAGGED_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import materialize
+from reviewlens.session import materialize, release
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             break
         seen = state
-        current = materialize(_small_star(_large_star(current)).distinct(), "links")
+        before, current = current, materialize(_small_star(_large_star(current)).distinct(), "links")
+        release(before)
     return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )

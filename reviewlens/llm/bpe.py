@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from reviewlens.sources.tables import load_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 CHARS_AT_ONCE = 2_000_000  # text that is cut into words at once
-WORDS_KEPT = 200_000  # encoded words that a worker remembers, about 50 MB
+WORDS_KEPT = 100_000  # encoded words that a worker remembers, about 25 MB
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
@@ -78,28 +79,44 @@ def decode(ids: Column, rank_lines: bytes) -> Column:
     return bpe_decode(F.coalesce(ids, F.lit(b"")))
 
 
-def encode_documents(docs: DataFrame, rank_lines: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with two more columns: ``ids`` (see :func:`encode`) and ``n_tokens``. Every row
-    stays, repeated ones too; fails if ``docs`` already has such a column."""
-    if {ids, "n_tokens"} & set(docs.columns):
-        raise ValueError(f"the input already has a column {ids} or n_tokens")
-    encoded = docs.withColumn(ids, encode(docs[text], rank_lines))
-    return encoded.withColumn("n_tokens", (F.octet_length(ids) / 4).cast("long"))
+def encode_documents(docs: DataFrame, rank_lines: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with three more columns: ``token_ids`` (see :func:`encode`), ``n_tokens`` and
+    ``decodes``, whether the ids give the text back. Every row stays, repeated ones too. A column
+    of the input keeps its name; a new one that would clash is named with an underscore before it.
+
+    A text is encoded and decoded in one go, so each core needs one Python worker."""
+    shared = docs.sparkSession.sparkContext.broadcast(rank_lines)
+
+    @F.pandas_udf("ids binary, decodes boolean")
+    def tokens(texts: pd.Series) -> pd.DataFrame:
+        ids = list(_encode_batch(texts.tolist(), shared.value))
+        replay, _ = _vocabulary(shared.value)
+        return pd.DataFrame({"ids": ids, "decodes": [replay.decode(i) == (t or "").encode() for i, t in zip(ids, texts)]})
+
+    found, ids, n_tokens, decodes = free_names(docs, "found", "token_ids", "n_tokens", "decodes")
+    encoded = docs.withColumn(found, tokens(docs[text]))
+    return encoded.withColumns(
+        {ids: F.col(f"{found}.ids"), n_tokens: (F.octet_length(f"{found}.ids") / 4).cast("long"), decodes: F.col(f"{found}.decodes")}
+    ).drop(found)
 
 
 def token_digests(
     docs: DataFrame, rank_lines: bytes, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Per document its token count and SHA-256 digests of its ids and of their decoded bytes,
-    to compare encodings without moving texts."""
-    (ids,) = free_names(docs, "token_ids")
-    encoded = encode_documents(docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")), rank_lines, "text", ids)
-    return encoded.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(decode(F.col(ids), rank_lines), 256).alias("decoded_sha256"),
-    )
+    to compare encodings without moving texts. Null and empty texts have no tokens; repeated rows
+    stay and other columns are ignored."""
+    shared = docs.sparkSession.sparkContext.broadcast(rank_lines)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        replay, _ = _vocabulary(shared.value)
+        rows = []
+        for ids in _encode_batch(texts.tolist(), shared.value):
+            rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(replay.decode(ids)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(docs[doc_id].alias("doc_id"), digests(docs[text]).alias("d")).select("doc_id", "d.*")
 
 
 def default_ranks(spark: SparkSession) -> bytes:

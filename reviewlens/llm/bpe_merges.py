@@ -79,21 +79,26 @@ class MergeReplay:
         index = {rank: part.tolist() for rank, part in zip(ranks.tolist(), np.split(filed, first[1:]))}
         due = list(index)
         heapify(due)
+        waiting: dict[int, list[np.ndarray]] = {}  # by rank, the first turn last
         while due:
             rank = due[0]
-            places = np.unique(np.array(index[rank], np.int64))
-            places = places[makes[places] == rank]
-            later: list[int] = []
-            if rank in self.stepwise and len(places) > 1:
-                again = np.append(False, word[places[1:]] == word[places[:-1]])
-                places, later = places[~again], places[again].tolist()
-            elif len(places) > 1:
-                places = _apart(places, after)
-            if later:
-                index[rank] = later
+            turns = waiting.get(rank, [])
+            if rank in index:
+                # New places lie before those that wait, as merges go from left to right.
+                places = np.unique(np.array(index.pop(rank), np.int64))
+                places = places[makes[places] == rank]
+                if rank in self.stepwise and len(places) > 1:
+                    turns = waiting.setdefault(rank, [])
+                    turns.extend(_turns(word[places], places))
+                    places = turns.pop()
+                elif len(places) > 1:
+                    places = _apart(places, after)
+            elif turns:
+                places = turns.pop()
+                places = places[makes[places] == rank]
             else:
                 heappop(due)
-                del index[rank]
+                continue
             if not len(places):
                 continue
             gone = after[places]
@@ -111,7 +116,8 @@ class MergeReplay:
                     index[new].append(at)
                 else:
                     index[new] = [at]
-                    heappush(due, new)
+                    if new != rank:
+                        heappush(due, new)
         left = np.flatnonzero(token >= 0)
         ids = token[left].astype("<u4").tobytes()
         stops = (4 * np.searchsorted(left, ends)).tolist()
@@ -122,6 +128,14 @@ class MergeReplay:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def _turns(word: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    """One place of each word at a time: the last ones, ..., the second ones, the first ones."""
+    order = np.arange(len(places))
+    turn = order - np.maximum.accumulate(np.where(np.append(True, word[1:] != word[:-1]), order, 0))
+    by_turn = np.argsort(turn, kind="stable")
+    return np.split(places[by_turn], np.flatnonzero(np.diff(turn[by_turn])) + 1)[::-1]
+
+
 def _apart(places: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Of pairs that overlap in a row, the first, third and so on."""
     chained = np.append(False, after[places[:-1]] == places[1:])

@@ -77,7 +77,7 @@ def fit_pieces(words: DataFrame, weights: dict[str, float], prior: float = PRIOR
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = Lattice(shared.value)
         for batch in batches:
-            found = lattice.expected_counts(zip(batch["word"], batch["c"]))
+            found = lattice.expected_counts(batch["word"].tolist(), batch["c"].to_numpy(float))
             yield pd.DataFrame({"piece": list(found), "uses": list(found.values())})
 
     used = words.where("c > 0").select("word", "c").mapInPandas(expect, "piece string, uses double")
@@ -107,9 +107,10 @@ def score_documents(
     shared = spark.sparkContext.broadcast(fit_pieces(counted, pieces))
 
     @F.pandas_udf("double")
-    def segmentations(words: pd.Series) -> pd.Series:
+    def segmentations(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lattice = Lattice(shared.value)
-        return words.map(lattice.log_probability).astype("float64")
+        for words in batches:
+            yield pd.Series(lattice.log_probabilities(words.tolist()))
 
     base = F.log10((F.col("c") + 1) / F.lit(float(tokens + distinct + 1)))
     spare = DISCOUNT * distinct / tokens if tokens else 1.0  # the mass that the counts leave

@@ -19,10 +19,10 @@ from reviewlens.sources.tables import load_table
 # 1: the word counts, 0: it may differ. Together they meet every passage with 12 of 15 equal words.
 MASKS = ("11011011", "110101011", "101110011", "11111")
 SHORT_MASKS = ("111", "11011")  # the same for items shorter than the window, from 5 words on
-SHORTEST_ITEM = 5
+WHOLE_ITEM = 4  # items of up to so many words have to stand in a text word for word
 WINDOW = 15  # words that are compared around a hit
 MATCHING = 0.8  # share of the window that must be equal
-SEEDS_AT_ONCE = 1_000_000  # seeds of benchmark items that are broadcast together, about 50 MB
+SEEDS_AT_ONCE = 200_000  # seeds of benchmark items that are broadcast together, about 80 MB
 
 
 def _with_words(df: DataFrame, text: Column, name: str) -> DataFrame:
@@ -55,34 +55,37 @@ def _best_window(same: Column, window: int) -> Column:
 
 
 def _overlaps(texts: DataFrame, items: DataFrame, masks: Sequence[str], window: int, matching: float) -> DataFrame:
-    """Overlaps of ``texts(row_key, doc_id, words)`` with ``items(item, item_id, words)``."""
-    known = _seeds(items.select("item", "words"), masks).select("seed", "item", F.col("place").alias("item_place"))
-    contents = items.select("item", "item_id", F.col("words").alias("item_words"))
-    hits = _seeds(texts, masks).join(F.broadcast(known), "seed").join(F.broadcast(contents), "item")
-    start = F.col("place") - F.col("item_place")
-    skipped = F.greatest(-start, F.lit(0))
-    length = F.size("item_words") - skipped
+    """Overlaps of ``texts(row_key, doc_id, words)`` with ``items(item, item_id, words)``.
+
+    Around each hit only the words are compared that can share a window with it, however long the
+    item is. So a hit always costs the same.
+    """
+    reach = window - 1 + max(map(len, masks))  # words from the begin of the hit on
+    # Of the words only those around the seed go on, beginning ``skip`` words before it.
+    skip = F.least("place", F.lit(window - 1))
+    around = F.slice("words", F.col("place") - skip + 1, skip + reach)
+    known = _seeds(items.select("item", "item_id", "words"), masks).select(
+        "seed", "item", "item_id", F.col("place").alias("item_place"), F.size("words").alias("item_length"),
+        around.alias("item_words"), skip.alias("item_skip"),
+    )
+    seeds = _seeds(texts, masks).select("row_key", "doc_id", "seed", "place", around.alias("own_words"), skip.alias("skip"))
+    hits = seeds.join(F.broadcast(known), "seed")
+    before = F.least("skip", "item_skip")  # words that both have before the hit
     same = F.zip_with(
-        F.slice("words", start + skipped + 1, length),
-        F.slice("item_words", skipped + 1, length),
+        F.slice("own_words", F.col("skip") - before + 1, before + reach),
+        F.slice("item_words", F.col("item_skip") - before + 1, before + reach),
         lambda a, b: F.when(a == b, "1").otherwise("0"),
     )
-    # Grouped, so that a passage is compared and its windows are counted once, not for each hit.
+    best = _best_window(F.array_join(same, ""), window)
     lying = hits.select(
-        "row_key", "doc_id", "item", "item_id", start.alias("start"), F.size("item_words").alias("item_length"),
-        F.array_join(same, "").alias("same"),
+        "row_key", "doc_id", "item", "item_id", "item_length", best.alias("matching_words"),
+        (F.col("place") - F.col("item_place")).alias("start"),
     )
-    lying = lying.groupBy("row_key", "doc_id", "item", "item_id", "start", "item_length").agg(F.max("same").alias("same"))
-    best = lying.withColumn("matching_words", _best_window(F.col("same"), window))
     enough = F.ceil(F.least(F.col("item_length"), F.lit(window)) * F.lit(matching))
     return (
-        best.where(F.col("matching_words") >= enough)
+        lying.where(F.col("matching_words") >= enough)
         .groupBy("row_key", "doc_id", "item", "item_id")
-        .agg(
-            F.max("matching_words").alias("matching_words"),
-            F.max(F.length(F.replace("same", F.lit("0"), F.lit("")))).alias("equal_words"),
-            F.min("start").alias("start_word"),
-        )
+        .agg(F.max("matching_words").alias("matching_words"), F.min("start").alias("start_word"))
     )
 
 
@@ -103,11 +106,12 @@ def _contaminated(
     ).distinct()
     items = _with_words(items, F.col("text"), "words").select("item", "item_id", "words")
     size = F.size("words")
-    short = (size >= SHORTEST_ITEM) & (size < window)
-    long_words, short_words = items.agg(F.sum(F.when(size >= window, size)), F.sum(F.when(short, size))).first()
-    groups = [(items.where(size >= window), long_words or 0, masks)]
-    if short_words:
-        groups.append((items.where(short), short_words, SHORT_MASKS))
+    kinds = [(size >= window, masks), ((size > WHOLE_ITEM) & (size < window), SHORT_MASKS)]
+    kinds += [(size == n, ("1" * n,)) for n in range(1, WHOLE_ITEM + 1)]
+    counts = items.agg(*[F.coalesce(F.sum(F.when(kind, size)), F.lit(0)) for kind, _ in kinds]).first()
+    groups = [(items.where(kind), n, own) for (kind, own), n in zip(kinds, counts) if n]
+    if not groups:  # an overlap with no item
+        groups = [(items.limit(0), 0, masks)]
     found = None
     for group, seeds, own_masks in groups:
         blocks = -(-seeds * len(own_masks) // seeds_at_once) or 1
@@ -135,17 +139,16 @@ def benchmark_overlaps(
     A passage counts if in some ``window`` consecutive words of the item (all of a shorter
     one) at least the share ``matching`` stands in the document in the same places. Case,
     punctuation and white space do not matter. Returns ``doc_id``, ``item_id``,
-    ``matching_words`` (in the best window), ``equal_words`` (over the whole item) and
-    ``start_word`` (where the item would begin in the document, from 0; negative if its
-    beginning is cut off).
+    ``matching_words`` (in the best window) and ``start_word`` (where the item would begin in
+    the document, from 0; negative if its beginning is cut off).
 
-    Null and empty texts overlap with nothing, and neither do items of fewer than 5 words, which
-    ordinary texts hold by chance. Repeated rows give one result. Other columns are ignored. The
+    Null and empty texts overlap with nothing. Items of up to 4 words count only word for word;
+    ordinary texts may hold them by chance. Repeated rows give one result. Other columns are ignored. The
     benchmark is broadcast in blocks of at most ``seeds_at_once`` seeds, one pass over the
     documents for each; items shorter than ``window`` have blocks of their own.
     """
     found = _contaminated(docs, benchmark, doc_id, text, item_id, item_text, masks, window, matching, seeds_at_once)
-    return found.select("doc_id", "item_id", "matching_words", "equal_words", "start_word")
+    return found.select("doc_id", "item_id", "matching_words", "start_word")
 
 
 def drop_contaminated(

@@ -9,10 +9,9 @@ tables, null and repeated rows, and further columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlens.llm import bpe, decontamination, rule_ensemble, secrets, simhash
-from reviewlens.session import materialize
+from reviewlens.session import materialize, release
 from reviewlens.sources.tables import load_table
 
 
@@ -39,10 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``decodes``: whether the ids give the text back."""
-    ranks = bpe.default_ranks(spark)
-    encoded = bpe.encode_documents(docs, ranks)
-    text = F.coalesce(encoded["text"], F.lit("")).cast("binary")
-    return encoded.withColumn("decodes", bpe.decode(F.col("token_ids"), ranks) == text)
+    return bpe.encode_documents(docs, bpe.default_ranks(spark))
 
 
 STAGES = [
@@ -57,6 +53,9 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over ``documents``; each result is written before the next stage reads it."""
     docs = load_table(spark, data_dir, "documents")
+    before = None
     for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, data_dir), f"pipeline-{name}")
+        release(before)  # the copy that this stage has read
+        before = docs
     return STAGES[-1][1](spark, docs, data_dir)

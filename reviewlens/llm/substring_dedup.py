@@ -1,7 +1,8 @@
 """Removes passages that an earlier document has already, by full-text indexes over shards.
 
 Comparing every document with an index of every other one would grow with the square of the
-corpus. So texts are cut into passages whose anchors bring equal word windows together (see
+corpus. Of texts that occur several times only the first is looked at; its copies go whole. The
+others are cut into passages whose anchors bring equal word windows together (see
 :mod:`reviewlens.llm.passages`), and only passages whose anchor occurs in several documents are
 indexed, each different one once. A shard is a run of anchors. Its FM-index finds, by backward
 search, how long a sequence ending at each word is repeated; where that reaches the window, the
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +32,33 @@ PLACES = "doc_id long, text_key long, start int, windows int, anchor long, diges
 RUNS = "anchor long, digest long, first int, last int, owner long"
 
 
+def _packed(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with compressed texts, ``packed``, to be sent to other machines."""
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return texts.map(lambda text: compress(text.encode()), na_action="ignore")
+
+    return keyed.select(*KEY, pack("text").alias("packed"))
+
+
+def _words(frame: pd.DataFrame) -> Iterator[list[bytes]]:
+    """The words of each row's ``text``, or of its ``packed`` text."""
+    if "packed" not in frame:
+        return map(words_of, frame["text"])
+    unpack = zstandard.ZstdDecompressor().decompress
+    return ([] if packed is None else unpack(packed).split() for packed in frame["packed"])
+
+
 def _places(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """The passages of ``texts(doc_id, text_key, text)``; with a column ``parts`` only of those
+    """The passages of ``texts(doc_id, text_key, text or packed)``; with a column ``parts`` only of those
     parts, given as first window and number of windows."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found, rows = [], []
-            for number, text in enumerate(frame["text"]):
-                words = words_of(text)
+            for number, words in enumerate(_words(frame)):
                 parts = [(p["start"], p["windows"]) for p in frame["parts"].iloc[number]] if "parts" in frame else [(0, len(words))]
                 for begin, windows in parts:
                     start, *rest = passages(words[begin : begin + windows + window - 1], window, anchor_words)
@@ -57,17 +77,22 @@ def _shared(places: DataFrame) -> DataFrame:
     return places.join(anchors, "anchor", "left_semi")
 
 
-def _shared_places(texts: DataFrame, window: int, crowd: int) -> DataFrame:
-    """The passages that may repeat. Under an anchor with a crowd of different passages (a common
+def _copies(places: DataFrame) -> DataFrame:
+    """``(doc_id, text_key)`` of the documents whose whole text an earlier one has."""
+    first = places.groupBy("text_key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    return places.groupBy(*KEY).agg(F.lit(1)).join(first, "text_key").where("doc_id > low").select(*KEY)
+
+
+def _shared_places(places: DataFrame, packed: DataFrame, window: int, crowd: int) -> DataFrame:
+    """Those of ``places`` that may repeat. Under an anchor with a crowd of different passages (a common
     phrase in ever other surroundings) each window becomes a passage with its own anchor."""
-    places = materialize(_places(texts, window, ANCHOR_WORDS), "passages")
     shared = materialize(_shared(places), "shared-passages")
     different = shared.groupBy("anchor", "digest").agg(F.lit(1)).groupBy("anchor").agg(F.count("*").alias("n"))
     crowded = materialize(different.where(F.col("n") > crowd).select("anchor"), "crowded-anchors")
     if crowded.isEmpty():
         return shared
     parts = shared.join(crowded, "anchor", "left_semi").groupBy(KEY).agg(F.collect_set(F.struct("start", "windows")).alias("parts"))
-    single = materialize(_places(texts.join(parts, KEY), window, window), "passage-windows")
+    single = materialize(_places(packed.join(parts, KEY), window, window), "passage-windows")
     return materialize(shared.join(crowded, "anchor", "left_anti").unionByName(_shared(single)), "split-passages")
 
 
@@ -135,8 +160,7 @@ def _with_words(wanted: DataFrame, window: int) -> DataFrame:
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, places in zip(frame["doc_id"], frame["text"], frame["wanted"]):
-                words = words_of(text)
+            for doc_id, words, places in zip(frame["doc_id"], _words(frame), frame["wanted"]):
                 for p in places:
                     passage = b" ".join(words[p["start"] : p["start"] + p["windows"] + window - 1])
                     rows.append((p["anchor"], p["digest"], doc_id, p["high"], passage))
@@ -149,14 +173,13 @@ def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(docs[doc_id].cast("long").alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"), docs[text].alias("text"))
 
 
-def _cut(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+def _cut(packed: pd.Series, cuts: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, spans in zip(texts, cuts):
-        words = words_of(text)
+    for words, spans in zip(_words(pd.DataFrame({"packed": packed})), cuts):
         steps = np.zeros(len(words) + 1, dtype=np.int64)
         for span in spans if spans is not None else ():
             steps[span["start"]] += 1
-            steps[span["end"]] -= 1
+            steps[min(span["end"], len(words))] -= 1
         gone = np.cumsum(steps[:-1]) > 0
         rows.append((len(words), int(gone.sum()), b" ".join(w for w, out in zip(words, gone) if not out).decode()))
     return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
@@ -182,8 +205,11 @@ def remove_repeated_passages(
     """
     keyed = _keyed(docs, doc_id, text)
     texts = keyed.where("doc_id is not null and text is not null")
-    places = _shared_places(texts, window, crowd)
-    runs = materialize(_search(_with_words(_passage_texts(texts, places), window), window, shard_bytes), "repeats")
+    packed = _packed(texts)
+    every = materialize(_places(texts, window, ANCHOR_WORDS), "passages")
+    copies = materialize(_copies(every), "copies")
+    places = _shared_places(every.join(copies, KEY, "left_anti"), packed, window, crowd)
+    runs = materialize(_search(_with_words(_passage_texts(packed, places), window), window, shard_bytes), "repeats")
     # One row per passage, so that each place joins once, however many runs its passage has.
     by_passage = runs.groupBy("anchor", "digest").agg(F.collect_list(F.struct("first", "last", "owner")).alias("runs"))
     earlier = F.filter("runs", lambda run: run["owner"] < F.col("doc_id"))
@@ -197,8 +223,10 @@ def remove_repeated_passages(
         .groupBy(KEY)
         .agg(F.flatten(F.collect_set(spans)).alias("cuts"))
     )
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.lit((1 << 31) - 1).alias("end")))
+    cuts = cuts.union(copies.select(*KEY, whole.alias("cuts")))
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept string")
-    result = keyed.join(cuts, KEY, "left").select("doc_id", cut("text", "cuts").alias("cut"))
+    result = _packed(keyed).join(cuts, KEY, "left").select("doc_id", cut("packed", "cuts").alias("cut"))
     return result.select("doc_id", "cut.n_words", "cut.n_removed", "cut.kept")
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
+from reviewlens.llm.packed_texts import pack, unpacked
 from reviewlens.llm.shingle_lists import ShingleSets, index_lists
-from reviewlens.session import materialize
+from reviewlens.session import materialize, release
 from reviewlens.sources.tables import load_table
 
 SHINGLE_WORDS = 3
@@ -47,15 +48,15 @@ def _contents(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
     """``(node, shingles)`` for ``wanted(text_key, node)``."""
 
     @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
+    def shingles(packed: pd.Series) -> pd.Series:
         rows = []
-        for part in _in_parts(texts):
+        for part in _in_parts(pd.Series(unpacked(packed), dtype=object)):
             sets = ShingleSets.of(part, shingle_words)
             rows.extend(sets.split(sets.hashes.view("int64"), sets.sizes))
         return pd.Series(rows, dtype=object)
 
-    keyed = texts.select(F.xxhash64("text").alias("text_key"), "text").join(wanted, "text_key")
-    return keyed.dropDuplicates(["node"]).select("node", shingles("text").alias("shingles"))
+    keyed = texts.select(F.xxhash64("text").alias("text_key"), pack("text").alias("packed")).join(wanted, "text_key")
+    return keyed.dropDuplicates(["node"]).select("node", shingles("packed").alias("shingles"))
 
 
 def _close(difference: Column, sizes: Column, percent: int) -> Column:
@@ -76,12 +77,18 @@ def _direct_links(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFr
     return _together(pairs, contents).where(_close(difference, sizes, percent)).select("a", "b")
 
 
+def _leader() -> Column:
+    """The member of a list that is in most lists. A text is in more of them than its changed copies
+    are, so these mostly have the same leader."""
+    return F.min(F.struct((-F.col("lists")).alias("order"), "node"))
+
+
 def _open_lists(filed: DataFrame, roots: DataFrame) -> DataFrame:
-    """``(leader, node)`` for the lists of ``filed(list, node)`` whose members are not all connected
-    yet: each member with the smallest one."""
+    """``(leader, node)`` for the lists of ``filed(list, node, lists)`` whose members are not all
+    connected yet."""
     rooted = filed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = rooted.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("node").alias("leader"))
-    led = rooted.join(several.where("low < high").select("list", "leader"), "list")
+    several = rooted.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high"), _leader().alias("leader"))
+    led = rooted.join(several.where("low < high").select("list", F.col("leader.node").alias("leader")), "list")
     return led.where("node <> leader").select("leader", "node").distinct()
 
 
@@ -111,10 +118,10 @@ def _derived_links(answers: DataFrame, percent: int) -> DataFrame:
     reach, need = F.col("apart") * total + F.col("size") * unlike, F.col("apart") * total - F.col("size") * unlike
     nearest = answers.where(~F.col("linked")).groupBy("leader").agg(F.min(need).alias("nearest"))
     rest = answers.join(nearest, "leader").where(~F.col("linked") | (reach >= F.col("nearest")))
-    apart = F.when(F.col("linked"), F.floor(F.col("apart") * percent / total) + 1).otherwise(
+    shared = F.when(F.col("linked"), F.floor(F.col("apart") * percent / total) + 1).otherwise(
         F.greatest(F.ceil((F.col("apart") * total - F.col("sizes") * unlike) / 200), F.lit(1))
     )
-    rest = materialize(rest.select("leader", "node", "changes", "size", "apart", "linked", apart.alias("shared")), "jaccard-answers")
+    rest = materialize(rest.select("leader", "node", "changes", "size", "apart", "linked", shared.alias("shared")), "jaccard-answers")
 
     each = rest.select("leader", "node", F.explode("changes").alias("change"))
     common = each.groupBy("leader", "change").agg(F.count("*").alias("times")).where("times > 1")
@@ -146,9 +153,11 @@ def linked_sets(filed: DataFrame, contents: DataFrame, percent: int = PERCENT) -
     ``filed(list, node)`` has the members of all lists with several sets, ``contents(node,
     shingles)`` what they hold.
     """
-    # First each set is compared with one other only, the smallest that leads one of its lists.
-    leaders = filed.groupBy("list").agg(F.min("node").alias("leader"))
-    first = filed.join(leaders, "list").groupBy(F.col("node").alias("b")).agg(F.min("leader").alias("a")).where("a <> b")
+    lists = filed.groupBy("node").agg(F.count("*").alias("lists"))
+    filed = materialize(filed.join(lists, "node"), "jaccard-members")
+    # First each set is compared with one other only, the best leader of its lists.
+    leaders = filed.groupBy("list").agg(_leader().alias("leader"))
+    first = filed.join(leaders, "list").groupBy(F.col("node").alias("b")).agg(F.min("leader")["node"].alias("a")).where("a <> b")
     links = materialize(_direct_links(first.select("a", "b"), contents, percent), "jaccard-links")
     roots = connected_components(links)
     answers = materialize(_answers(_open_lists(filed, roots), contents, percent), "jaccard-answers")
@@ -181,6 +190,8 @@ def similar_documents(
     lists = sets.where("node is not null").select("node", F.explode("lists").alias("list"))
     shared = lists.groupBy("list").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     filed = materialize(lists.join(shared.select("list"), "list").distinct(), "jaccard-shared")
+    wide, sets = sets, materialize(sets.drop("lists"), "jaccard-documents")
+    release(wide)
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"))
     nodes = materialize(nodes, "jaccard-nodes")
     wanted = nodes.join(filed.select("node").distinct(), "node").select("text_key", "node")

@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.fm_index import FMIndex
+from reviewlens.llm.packed_texts import pack, unpacked
 from reviewlens.llm.passages import ANCHOR_WORDS, passages, words_of
 from reviewlens.session import materialize
 from reviewlens.sources.tables import load_table
@@ -32,23 +32,11 @@ PLACES = "doc_id long, text_key long, start int, windows int, anchor long, diges
 RUNS = "anchor long, digest long, first int, last int, owner long"
 
 
-def _packed(keyed: DataFrame) -> DataFrame:
-    """``keyed`` with compressed texts, ``packed``, to be sent to other machines."""
-
-    @F.pandas_udf("binary")
-    def pack(texts: pd.Series) -> pd.Series:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        return texts.map(lambda text: compress(text.encode()), na_action="ignore")
-
-    return keyed.select(*KEY, pack("text").alias("packed"))
-
-
 def _words(frame: pd.DataFrame) -> Iterator[list[bytes]]:
     """The words of each row's ``text``, or of its ``packed`` text."""
     if "packed" not in frame:
         return map(words_of, frame["text"])
-    unpack = zstandard.ZstdDecompressor().decompress
-    return ([] if packed is None else unpack(packed).split() for packed in frame["packed"])
+    return (words_of(text) for text in unpacked(frame["packed"]))
 
 
 def _places(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
@@ -205,7 +193,7 @@ def remove_repeated_passages(
     """
     keyed = _keyed(docs, doc_id, text)
     texts = keyed.where("doc_id is not null and text is not null")
-    packed = _packed(texts)
+    packed = texts.select(*KEY, pack("text").alias("packed"))
     every = materialize(_places(texts, window, ANCHOR_WORDS), "passages")
     copies = materialize(_copies(every), "copies")
     places = _shared_places(every.join(copies, KEY, "left_anti"), packed, window, crowd)
@@ -226,7 +214,7 @@ def remove_repeated_passages(
     whole = F.array(F.struct(F.lit(0).alias("start"), F.lit((1 << 31) - 1).alias("end")))
     cuts = cuts.union(copies.select(*KEY, whole.alias("cuts")))
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept string")
-    result = _packed(keyed).join(cuts, KEY, "left").select("doc_id", cut("packed", "cuts").alias("cut"))
+    result = keyed.select(*KEY, pack("text").alias("packed")).join(cuts, KEY, "left").select("doc_id", cut("packed", "cuts").alias("cut"))
     return result.select("doc_id", "cut.n_words", "cut.n_removed", "cut.kept")
 
 

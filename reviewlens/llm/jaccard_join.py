@@ -150,11 +150,9 @@ def _derived_links(answers: DataFrame, percent: int) -> DataFrame:
 def linked_sets(filed: DataFrame, contents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``(node, root)`` for all sets that have a link: the smallest node that each can reach.
 
-    ``filed(list, node)`` has the members of all lists with several sets, ``contents(node,
-    shingles)`` what they hold.
+    ``filed(list, node, lists)`` has the members of all lists with several sets, and in how many
+    of them each is; ``contents(node, shingles)`` has what they hold.
     """
-    lists = filed.groupBy("node").agg(F.count("*").alias("lists"))
-    filed = materialize(filed.join(lists, "node"), "jaccard-members")
     # First each set is compared with one other only, the best leader of its lists.
     leaders = filed.groupBy("list").agg(_leader().alias("leader"))
     first = filed.join(leaders, "list").groupBy(F.col("node").alias("b")).agg(F.min("leader")["node"].alias("a")).where("a <> b")
@@ -190,6 +188,9 @@ def similar_documents(
     lists = sets.where("node is not null").select("node", F.explode("lists").alias("list"))
     shared = lists.groupBy("list").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     filed = materialize(lists.join(shared.select("list"), "list").distinct(), "jaccard-shared")
+    # Linked sets share two lists at least, so a set with others in one list only has no links.
+    several = filed.groupBy("node").agg(F.count("*").alias("lists")).where("lists > 1")
+    filed = materialize(filed.join(several, "node"), "jaccard-members")
     wide, sets = sets, materialize(sets.drop("lists"), "jaccard-documents")
     release(wide)
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"))

@@ -1,9 +1,9 @@
 """Shingle sets of texts, and the index lists that two similar sets are bound to share.
 
 These helpers run inside Arrow batches. The values that a hash can take are cut into blocks. Two
-sets that differ in at most ``d`` members agree, with ``d + 2`` blocks, on two blocks at least. So
+sets that differ in at most ``d`` members agree, with ``d + 3`` blocks, on three blocks at least. So
 each set is filed once for every block, under the block's position and all that the set has
-there, and similar sets meet without a look at any other list.
+there, and similar sets meet in two lists or more without a look at any other list.
 """
 
 from __future__ import annotations
@@ -64,13 +64,13 @@ class ShingleSets(NamedTuple):
 
 
 def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The largest size of each size class, and into how many blocks its sets are cut: two more than
+    """The largest size of each size class, and into how many blocks its sets are cut: three more than
     the members in which two linked sets of these sizes can differ."""
     tops = [SMALLEST_CLASS]
     while tops[-1] < LARGEST:
         tops.append(tops[-1] * 3 // 2)
     tops = np.array(tops)
-    return tops, 2 * tops * (100 - percent) // (100 + percent) + 2
+    return tops, 2 * tops * (100 - percent) // (100 + percent) + 3
 
 
 def index_lists(sets: ShingleSets, percent: int) -> list[np.ndarray]:
@@ -90,7 +90,7 @@ def index_lists(sets: ShingleSets, percent: int) -> list[np.ndarray]:
         first = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (block[1:] != block[:-1]))) if len(of) else of
         content = np.add.reduceat(_mix(hashes), first) if len(of) else hashes
         of, block = of[first], block[first]
-        # With one empty block at most, two sets agree on one that isn't empty. Others file those too.
+        # With one empty block at most, two sets agree on two that aren't. Others file empty ones too.
         empty = np.flatnonzero(filed & (n_blocks - np.bincount(of, minlength=len(filed)) > 1))
         for number in empty.tolist():
             missing = np.setdiff1d(np.arange(n_blocks[number]), block[of == number])

@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.operators.merge import VersionedTable, latest_versions, merge_latest
+from reviewlens.operators.merge import LayeredTable, VersionedTable, latest_rows, latest_versions, merge_latest
 from reviewlens.plans.feed import RECORD_SCHEMA, arrival_delays, feed_records
 from reviewlens.sources.feed import FEED_SCHEMA, parse_feed, quarantine_feed, validate_feed
 
@@ -145,3 +145,30 @@ def test_arrival_delay_bands(spark):
         ("over 24 hours", 1, 252000.0),
         ("no posted_at", 1, None),
     ]
+
+
+def test_layered_table_equals_whole_versions(spark, tmp_path):
+    schema = "review_id string, posted_at int, feed_seq int, text string"
+    steps = [
+        [("a", 1, 1, "first"), ("b", None, 2, "undated")],
+        [("a", 3, 3, "newest"), ("c", 1, 4, "c")],
+        [("a", 2, 5, "late"), ("b", 1, 6, "dated"), ("c", 1, 4, "tie with the stored row")],
+        [],
+        [("d", 1, 7, None)],
+    ]
+    frames = [spark.createDataFrame(rows, schema) for rows in steps]
+    table = LayeredTable(spark, str(tmp_path / "t"), frames[0].schema, latest_rows, whole_every=3)
+    assert table.read().count() == 0
+    want = {}
+    for number, (rows, frame) in enumerate(zip(steps, frames), 1):
+        table.add(frame, number)
+        table.add(frame, number)  # a replayed step changes nothing
+        for row in rows:
+            order = (row[1] is not None, row[1] or 0, row[2])
+            if row[0] not in want or order > want[row[0]][0]:
+                want[row[0]] = (order, row)
+        assert sorted(map(tuple, table.read().collect())) == sorted(row for _, row in want.values())
+    assert table.versions() == [3] and table.latest() == 5
+    assert {r.text for r in table.read(1).collect()} == {"first", "undated"}
+    with pytest.raises(ValueError):
+        table.read(7)

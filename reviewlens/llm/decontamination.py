@@ -68,8 +68,8 @@ def _overlaps(texts: DataFrame, items: DataFrame, masks: Sequence[str], window:
         "seed", "item", "item_id", F.col("place").alias("item_place"), F.size("words").alias("item_length"),
         around.alias("item_words"), skip.alias("item_skip"),
     )
-    seeds = _seeds(texts, masks).select("row_key", "doc_id", "seed", "place", around.alias("own_words"), skip.alias("skip"))
-    hits = seeds.join(F.broadcast(known), "seed")
+    # A document's words are cut out after the join, as few of its seeds hit anything.
+    hits = _seeds(texts, masks).join(F.broadcast(known), "seed").withColumns({"own_words": around, "skip": skip})
     before = F.least("skip", "item_skip")  # words that both have before the hit
     same = F.zip_with(
         F.slice("own_words", F.col("skip") - before + 1, before + reach),
@@ -82,8 +82,10 @@ def _overlaps(texts: DataFrame, items: DataFrame, masks: Sequence[str], window:
         (F.col("place") - F.col("item_place")).alias("start"),
     )
     enough = F.ceil(F.least(F.col("item_length"), F.lit(window)) * F.lit(matching))
+    # Grouped before the filter: inside the join it would be worked out for every seed, not every hit.
+    placed = lying.groupBy("row_key", "doc_id", "item", "item_id", "item_length", "start").agg(F.max("matching_words").alias("matching_words"))
     return (
-        lying.where(F.col("matching_words") >= enough)
+        placed.where(F.col("matching_words") >= enough)
         .groupBy("row_key", "doc_id", "item", "item_id")
         .agg(F.max("matching_words").alias("matching_words"), F.min("start").alias("start_word"))
     )

@@ -50,8 +50,13 @@ def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
 
 def _best_window(same: Column, window: int) -> Column:
     """The most ones in any ``window`` consecutive characters of a string of zeros and ones."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(same) - F.lit(window - 1), F.lit(1)))
-    return F.array_max(F.transform(starts, lambda i: F.length(F.replace(F.substring(same, i, F.lit(window)), F.lit("0"), F.lit("")))))
+
+    def best(text: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(window - 1), F.lit(1)))
+        return F.array_max(F.transform(starts, lambda i: F.length(F.replace(F.substring(text, i, F.lit(window)), F.lit("0"), F.lit("")))))
+
+    # As the variable of a function the string is made once; otherwise it is made again for each start.
+    return F.get(F.transform(F.array(same), best), F.lit(0))
 
 
 def _overlaps(texts: DataFrame, items: DataFrame, masks: Sequence[str], window: int, matching: float) -> DataFrame:

@@ -10,14 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _pack(texts: pd.Series) -> pd.Series:
+def packed_series(texts: pd.Series) -> pd.Series:
     compress = zstandard.ZstdCompressor(level=1).compress
     return texts.map(lambda text: compress(text.encode()), na_action="ignore")
 
 
 def pack(text: str) -> Column:
     """The column ``text`` compressed; null stays null."""
-    return F.pandas_udf(_pack, "binary")(text)
+    return F.pandas_udf(packed_series, "binary")(text)
 
 
 def unpacked(packed: pd.Series) -> Iterator[str | None]:

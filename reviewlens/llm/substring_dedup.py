@@ -12,6 +12,7 @@ index gives all places, and the smallest document among them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.fm_index import FMIndex
-from reviewlens.llm.packed_texts import pack, unpacked
+from reviewlens.llm.packed_texts import pack, packed_series, unpacked
 from reviewlens.llm.passages import ANCHOR_WORDS, passages, words_of
-from reviewlens.session import materialize
+from reviewlens.session import materialize, release
 from reviewlens.sources.tables import load_table
 
 WINDOW = 50
@@ -71,17 +72,43 @@ def _copies(places: DataFrame) -> DataFrame:
     return places.groupBy(*KEY).agg(F.lit(1)).join(first, "text_key").where("doc_id > low").select(*KEY)
 
 
+def _only(window: int):
+    """Packed texts in which words outside the given parts are blanked: much shorter, with all places kept."""
+
+    def blank(packed: pd.Series, parts: pd.Series) -> pd.Series:
+        texts = []
+        for words, own in zip(_words(pd.DataFrame({"packed": packed})), parts):
+            kept = [b"-"] * len(words)
+            for p in own:
+                part = slice(p["start"], p["start"] + p["windows"] + window - 1)
+                kept[part] = words[part]
+            texts.append(b" ".join(kept).decode())
+        return packed_series(pd.Series(texts, dtype=object))
+
+    return F.pandas_udf(blank, "binary")
+
+
 def _shared_places(places: DataFrame, packed: DataFrame, window: int, crowd: int) -> DataFrame:
     """Those of ``places`` that may repeat. Under an anchor with a crowd of different passages (a common
-    phrase in ever other surroundings) each window becomes a passage with its own anchor."""
-    shared = materialize(_shared(places), "shared-passages")
-    different = shared.groupBy("anchor", "digest").agg(F.lit(1)).groupBy("anchor").agg(F.count("*").alias("n"))
-    crowded = materialize(different.where(F.col("n") > crowd).select("anchor"), "crowded-anchors")
-    if crowded.isEmpty():
-        return shared
-    parts = shared.join(crowded, "anchor", "left_semi").groupBy(KEY).agg(F.collect_set(F.struct("start", "windows")).alias("parts"))
-    single = materialize(_places(packed.join(parts, KEY), window, window), "passage-windows")
-    return materialize(shared.join(crowded, "anchor", "left_anti").unionByName(_shared(single)), "split-passages")
+    phrase in ever other surroundings) they are cut again by longer anchors, which part what is common
+    from the surroundings. Where a crowd remains, each window becomes a passage in the end."""
+    shared, settled, texts = materialize(_shared(places), "shared-passages"), [], None
+    anchor_words = min(ANCHOR_WORDS, window)
+    while anchor_words < window:
+        different = shared.groupBy("anchor", "digest").agg(F.lit(1)).groupBy("anchor").agg(F.count("*").alias("n"))
+        crowded = materialize(different.where(F.col("n") > crowd).select("anchor"), "crowded-anchors")
+        if crowded.isEmpty():
+            break
+        settled.append(shared.join(crowded, "anchor", "left_anti"))
+        parts = shared.join(crowded, "anchor", "left_semi").groupBy(KEY).agg(F.collect_set(F.struct("start", "windows")).alias("parts"))
+        if texts is None:
+            texts = materialize(packed.join(parts, KEY).select(*KEY, _only(window)("packed", "parts").alias("packed")), "crowded-texts")
+        anchor_words = (anchor_words + window + 1) // 2
+        finer = materialize(_places(texts.join(parts, KEY), window, anchor_words), "finer-passages")
+        shared = materialize(_shared(finer), "shared-passages")
+        release(finer)
+    release(texts)
+    return materialize(reduce(DataFrame.unionByName, settled, shared), "split-passages") if settled else shared
 
 
 def _owners(shard: pd.DataFrame, window: int) -> pd.DataFrame:
@@ -197,6 +224,7 @@ def remove_repeated_passages(
     every = materialize(_places(texts, window, ANCHOR_WORDS), "passages")
     copies = materialize(_copies(every), "copies")
     places = _shared_places(every.join(copies, KEY, "left_anti"), packed, window, crowd)
+    release(every)
     runs = materialize(_search(_with_words(_passage_texts(packed, places), window), window, shard_bytes), "repeats")
     # One row per passage, so that each place joins once, however many runs its passage has.
     by_passage = runs.groupBy("anchor", "digest").agg(F.collect_list(F.struct("first", "last", "owner")).alias("runs"))

@@ -9,7 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reviewlens.llm import substring_dedup
 from reviewlens.llm.fm_index import FMIndex
+from reviewlens.llm.packed_texts import pack
+from reviewlens.llm.passages import ANCHOR_WORDS
 from reviewlens.llm.substring_dedup import remove_repeated_passages
 
 WORDS = ["ka", "lo", "Lo", "mi", "ru,", "té", "so\x85", "x\x1cy", "ne　vi", "🙂"]
@@ -50,6 +53,22 @@ def test_repeated_passages_go(spark, window, crowd, shard_bytes):
     assert Counter(map(tuple, found.collect())) == Counter(expected(rows, window))
 
 
+def test_common_phrase_in_other_surroundings(spark):
+    """A phrase that many documents share stays in few passages, not one for each of its windows."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(2000)]
+    phrase = rng.choices(words, k=120)
+    rows = [(i, " ".join(rng.choices(words, k=60) + phrase + rng.choices(words, k=60))) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = substring_dedup._keyed(docs, "doc_id", "text")
+    places = substring_dedup._places(texts, 50, ANCHOR_WORDS)
+    shared = substring_dedup._shared_places(places, texts.select("doc_id", "text_key", pack("text").alias("packed")), 50, 20)
+    assert sum(row["windows"] for row in shared.collect()) >= 80 * 71
+    assert shared.count() < 80 * 71 / 3
+    found = remove_repeated_passages(docs, crowd=20)
+    assert Counter(map(tuple, found.collect())) == Counter(expected(rows, 50))
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

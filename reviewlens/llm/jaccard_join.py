@@ -1,10 +1,12 @@
 """Similar documents by the Jaccard similarity of their word shingles.
 
-Two relations between sets save work. Sets are filed in index lists by the position and content of
-blocks (see :mod:`reviewlens.llm.shingle_lists`), so that whole blocks of unlike sets are skipped.
-And the answers for one set serve the sets like it: every member of a list is compared with one
-leader only. The changes from the leader to each member are few, and they tell how much any two
-members differ, so the other links in a list are derived from them.
+Index lists by the position and content of blocks (see :mod:`reviewlens.llm.shingle_lists`) tell
+which sets can have a link at all. These are filed under their rarest shingles: two linked sets have
+one of them in common, while copies that differ too much mostly have rare shingles of their own.
+
+Two relations between sets save work there. Under each shingle sets stand in blocks by size, so that
+whole blocks of unlike sets are skipped. And the answers for one set serve the sets like it: all are
+compared with one leader first, and those that it connects are not compared with each other.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from reviewlens.sources.tables import load_table
 SHINGLE_WORDS = 3
 PERCENT = 90
 TEXTS_AT_ONCE = 1000
+CLASSES = 50  # size classes for each factor of e, so that sizes in one differ by 2 percent
 
 
 def _in_parts(texts: pd.Series):
@@ -64,103 +67,93 @@ def _close(difference: Column, sizes: Column, percent: int) -> Column:
     return difference * (100 + percent) <= sizes * (100 - percent)
 
 
-def _together(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """``pairs(a, b, ...)`` with the shingles of both sets."""
+def _direct_links(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` that are linked."""
     left = contents.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = contents.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(right, "b").join(left, "a")
+    sizes = (F.size("left") + F.size("right")).cast("long")
+    difference = sizes - 2 * F.size(F.array_intersect("left", "right"))
+    return pairs.join(right, "b").join(left, "a").where(_close(difference, sizes, percent)).select("a", "b")
 
 
-def _direct_links(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    sizes = F.size("left") + F.size("right")
-    difference = sizes - 2 * F.size(F.array_intersect("left", "right"))
-    return _together(pairs, contents).where(_close(difference, sizes, percent)).select("a", "b")
+def _rare_shingles(contents: DataFrame, percent: int) -> DataFrame:
+    """``(node, size, own, place, shingle)``: the rarest shingles of each set, as many as two linked sets
+    need to have one in common. ``place`` counts from the rarest one. The first ``own`` are in no
+    other set and left out.
 
+    Shingles are numbered by how many sets have them, then by 40 bits of their hash. Should two get
+    the same number, some sets are compared in vain.
+    """
+    each = contents.select("node", F.explode("shingles").alias("hash"))
+    common = each.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
+    number = F.shiftleft(F.least("times", F.lit((1 << 23) - 1)), 40).bitwiseOR(F.col("hash").bitwiseAND(F.lit((1 << 40) - 1)))
+    ordered = each.join(common, "hash").groupBy("node").agg(F.array_sort(F.collect_list(number)).alias("ordered"))
+    sized = ordered.join(contents.select("node", F.size("shingles").cast("long").alias("size")), "node")
+    sized = sized.withColumn("own", F.col("size") - F.size("ordered"))
+    wanted = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - F.col("own")
+    rare = sized.where(wanted > 0).select("node", "size", "own", F.posexplode(F.slice("ordered", F.lit(1), wanted)).alias("place", "shingle"))
+    return rare.withColumn("place", F.col("place") + F.col("own"))
 
-def _leader() -> Column:
-    """The member of a list that is in most lists. A text is in more of them than its changed copies
-    are, so these mostly have the same leader."""
-    return F.min(F.struct((-F.col("lists")).alias("order"), "node"))
 
+def _can_link(size: Column, place: Column, other_size: Column, other_place: Column, percent: int) -> Column:
+    """Whether two sets can be linked if the first shingle that they share has these places."""
+    return F.least(size - place, other_size - other_place) * (100 + percent) >= (size + other_size) * percent
 
-def _open_lists(filed: DataFrame, roots: DataFrame) -> DataFrame:
-    """``(leader, node)`` for the lists of ``filed(list, node, lists)`` whose members are not all
-    connected yet."""
-    rooted = filed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = rooted.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high"), _leader().alias("leader"))
-    led = rooted.join(several.where("low < high").select("list", F.col("leader.node").alias("leader")), "list")
-    return led.where("node <> leader").select("leader", "node").distinct()
 
+def _leader(*columns: str) -> Column:
+    """The set with the smallest share of shingles of its own. Changed copies of a text have more of
+    them than the text, so these mostly have it as their leader."""
+    return F.min(F.struct((F.col("own") / F.col("size")).alias("share"), "node", *columns))
 
-def _answers(led: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """For ``led(leader, node)`` the ``changes`` from one set to the other: all members that only one
-    of them has. ``apart`` is their number, ``size`` that of the node's set, and ``linked`` says
-    whether the two are linked."""
-    both = _together(led.select(F.col("leader").alias("a"), F.col("node").alias("b")), contents)
-    changes = F.concat(F.array_except("left", "right"), F.array_except("right", "left"))
-    known = both.select(
-        F.col("a").alias("leader"), F.col("b").alias("node"), changes.alias("changes"),
-        F.size("right").alias("size"), (F.size("left") + F.size("right")).alias("sizes"),
-    ).withColumn("apart", F.size("changes"))
-    return known.withColumn("linked", _close(F.col("apart"), F.col("sizes"), percent))
 
+def _led_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: each set with the leaders of its shingles, as far as they can be linked."""
+    leaders = rare.groupBy("shingle").agg(_leader("size", "place").alias("leader"))
+    size, place = F.col("leader.size"), F.col("leader.place")
+    fitting = (F.col("node") != F.col("leader.node")) & _can_link(F.col("size"), F.col("place"), size, place, percent)
+    return rare.join(leaders, "shingle").where(fitting).select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct()
 
-def _derived_links(answers: DataFrame, percent: int) -> DataFrame:
-    """Links between sets with the same leader, from their ``answers`` alone.
 
-    Two sets differ in the changes that only one of them has from the leader. If one isn't linked
-    with the leader, they are linked only if they share changes, ``shared`` at least. So the
-    rarest changes of each set, all but ``shared - 1``, have one in common.
-    """
-    unlike, total = 100 - percent, 100 + percent
-    # |Y - Z| >= |X - Z| - |X - Y|: members that are linked with the leader and too close to it to
-    # reach one that isn't have no other links to find.
-    reach, need = F.col("apart") * total + F.col("size") * unlike, F.col("apart") * total - F.col("size") * unlike
-    nearest = answers.where(~F.col("linked")).groupBy("leader").agg(F.min(need).alias("nearest"))
-    rest = answers.join(nearest, "leader").where(~F.col("linked") | (reach >= F.col("nearest")))
-    shared = F.when(F.col("linked"), F.floor(F.col("apart") * percent / total) + 1).otherwise(
-        F.greatest(F.ceil((F.col("apart") * total - F.col("sizes") * unlike) / 200), F.lit(1))
-    )
-    rest = materialize(rest.select("leader", "node", "changes", "size", "apart", "linked", shared.alias("shared")), "jaccard-answers")
-
-    each = rest.select("leader", "node", F.explode("changes").alias("change"))
-    common = each.groupBy("leader", "change").agg(F.count("*").alias("times")).where("times > 1")
-    # Changes that no other set has come first; they need no list.
-    ordered = each.join(common, ["leader", "change"]).groupBy("leader", "node").agg(
-        F.array_sort(F.collect_list(F.struct("times", "change"))).alias("ordered")
-    )
-    ranked = rest.drop("changes").join(ordered, ["leader", "node"])
-    alone = F.col("apart") - F.size("ordered")
-    rare = F.slice("ordered", F.lit(1), F.greatest(F.col("apart") - F.col("shared") + 1 - alone, F.lit(0)).cast("int"))
-    lists = ranked.select("leader", "node", "size", "apart", "linked", alone.alias("alone"), F.posexplode(rare).alias("place", "c"))
-    lists = lists.select("leader", "node", "size", "apart", "linked", "c.change", (F.col("apart") - F.col("alone") - F.col("place")).alias("left"))
-    other = lists.select("leader", "change", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "apart", "linked", "left")])
-    # By the place of the change in both lists: what can still be shared, against what has to be.
-    most = F.least("left", "left_b")
-    enough = (F.col("apart") + F.col("apart_b") - 2 * most) * total <= (F.col("size") + F.col("size_b")) * unlike
-    met = lists.join(other, ["leader", "change"]).where((F.col("node") < F.col("node_b")) & ~(F.col("linked") & F.col("linked_b")) & enough)
-    pairs = met.select("leader", "node", "node_b").distinct()
-    of_b = rest.select("leader", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "apart", "changes")])
-    compared = pairs.join(rest, ["leader", "node"]).join(of_b, ["leader", "node_b"])
-    difference = F.col("apart") + F.col("apart_b") - 2 * F.size(F.array_intersect("changes", "changes_b"))
-    close = _close(difference, F.col("size") + F.col("size_b"), percent)
-    return compared.where(close).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
-
-
-def linked_sets(filed: DataFrame, contents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``(node, root)`` for all sets that have a link: the smallest node that each can reach.
-
-    ``filed(list, node, lists)`` has the members of all lists with several sets, and in how many
-    of them each is; ``contents(node, shingles)`` has what they hold.
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size) * CLASSES)
+
+
+def _open_pairs(rare: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: all sets that can be linked and are not connected yet.
+
+    The smaller set of a pair waits under its size class, and the larger one looks into the classes
+    that it can have links in. Most sets under a shingle are connected with its leader; these are not
+    paired with each other.
     """
-    # First each set is compared with one other only, the best leader of its lists.
-    leaders = filed.groupBy("list").agg(_leader().alias("leader"))
-    first = filed.join(leaders, "list").groupBy(F.col("node").alias("b")).agg(F.min("leader")["node"].alias("a")).where("a <> b")
-    links = materialize(_direct_links(first.select("a", "b"), contents, percent), "jaccard-links")
+    rooted = rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), _leader("root").alias("leader"))
+    several = several.where("low < high").select("shingle", F.col("leader.root").alias("main"))
+    filed = rooted.join(several, "shingle").select("shingle", "node", "size", "place", "root", (F.col("root") != F.col("main")).alias("stray"))
+    filed = materialize(filed, "jaccard-open")
+
+    size, place = F.col("size"), F.col("place")
+    waiting = filed.where(_can_link(size, place, size, place, percent))
+    waiting = waiting.select("shingle", _size_class(size).alias("class"), *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "place", "root", "stray")])
+    least, most = F.ceil(size * percent / 100), F.least(size, F.floor((size - place) * (100 + percent) / percent) - size)
+    looking = filed.where(least <= most).withColumn("class", F.explode(F.sequence(_size_class(least), _size_class(most))))
+    smaller = (F.col("size_a") < size) | ((F.col("size_a") == size) & (F.col("node_a") < F.col("node")))
+    fitting = smaller & (F.col("root_a") != F.col("root")) & _can_link(size, place, F.col("size_a"), F.col("place_a"), percent)
+    pairs = [
+        few.join(many, ["shingle", "class"]).where(fitting).select(F.col("node_a").alias("a"), F.col("node").alias("b"))
+        for few, many in ((waiting.where("stray_a"), looking), (looking.where("stray"), waiting.where("not stray_a")))
+    ]
+    return pairs[0].union(pairs[1]).distinct()
+
+
+def linked_sets(contents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``(node, root)`` for all sets of ``contents(node, shingles)`` that have a link: the smallest node
+    that each can reach."""
+    rare = materialize(_rare_shingles(contents, percent), "jaccard-rare")
+    led = materialize(_led_pairs(rare, percent), "jaccard-pairs")
+    links = materialize(_direct_links(led, contents, percent), "jaccard-links")
     roots = connected_components(links)
-    answers = materialize(_answers(_open_lists(filed, roots), contents, percent), "jaccard-answers")
-    led = answers.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    more = materialize(led.union(_derived_links(answers, percent)), "jaccard-links")
+    rest = materialize(_open_pairs(rare, roots, percent), "jaccard-pairs")
+    more = materialize(_direct_links(rest, contents, percent), "jaccard-links")
     return roots if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -187,18 +180,18 @@ def similar_documents(
     sets = materialize(_filed(texts, shingle_words, percent), "jaccard-sets")
     lists = sets.where("node is not null").select("node", F.explode("lists").alias("list"))
     shared = lists.groupBy("list").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    filed = materialize(lists.join(shared.select("list"), "list").distinct(), "jaccard-shared")
     # Linked sets share two lists at least, so a set with others in one list only has no links.
-    several = filed.groupBy("node").agg(F.count("*").alias("lists")).where("lists > 1")
-    filed = materialize(filed.join(several, "node"), "jaccard-members")
+    met = lists.join(shared.select("list"), "list").groupBy("node").agg(F.min("list").alias("low"), F.max("list").alias("high"))
+    met = materialize(met.where("low < high").select("node"), "jaccard-met")
     wide, sets = sets, materialize(sets.drop("lists"), "jaccard-documents")
     release(wide)
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"))
     nodes = materialize(nodes, "jaccard-nodes")
-    wanted = nodes.join(filed.select("node").distinct(), "node").select("text_key", "node")
+    wanted = nodes.join(met, "node").select("text_key", "node")
     contents = materialize(_contents(texts, wanted, shingle_words), "jaccard-contents")
 
-    roots = linked_sets(filed, contents, percent)
+    roots = linked_sets(contents, percent)
+    release(contents)
     rooted = nodes.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = rooted.join(named, "root").select("node", "component_id")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from reviewlens.llm import jaccard_join
 from reviewlens.llm.jaccard_join import similar_documents
 
 
@@ -72,5 +73,29 @@ def test_components(spark, docs, percent):
     assert found == components(docs, percent)
 
 
+def test_links_without_leaders(spark, docs, monkeypatch):
+    """Comparing sets with a leader only saves work: all links are found without it."""
+    monkeypatch.setattr(jaccard_join, "_led_pairs", lambda rare, percent: spark.createDataFrame([], "a long, b long"))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert Counter(map(tuple, similar_documents(df).collect())) == components(docs, 90)
+
+
+def test_crowd_of_unlike_copies(spark, monkeypatch):
+    """Copies of an invented text that all differ too much are hardly compared with each other."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(400)]
+    docs = [(i, " ".join(f"{w}x{i}" if rng.random() < 0.07 else w for w in base)) for i in range(200)]
+    compared, direct_links = [], jaccard_join._direct_links
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return direct_links(pairs, *args)
+
+    monkeypatch.setattr(jaccard_join, "_direct_links", counted)
+    found = Counter(map(tuple, similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()))
+    assert found == components(docs, 90)
+    assert sum(compared) < 20
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
